@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wattrail.functions.timecols import time_bucket
 
 DEFAULT_BUCKET_SECONDS = 3600
+EXPAND_CHUNK = 4096
 
 Resolver = Callable[[str], Column]
 
@@ -81,4 +82,11 @@ def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col:
     j = within.join(offsets, on=[*keys, b], how="inner")
     last = F.col("__offset") + F.col("__upto")
     first = last - F.col("__n") + 1
-    return j.select(*cols, F.explode(F.sequence(first, last)).alias(name))
+    # Expand copies in chunks so no single array grows with the size of a copy group.
+    chunk = F.lit(EXPAND_CHUNK)
+    chunks = j.select(*cols, first.alias("__first"), last.alias("__last"),
+                      F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__n") - 1) / chunk).cast("long")))
+                      .alias("__c"))
+    lo = F.col("__first") + F.col("__c") * chunk
+    hi = F.least(F.col("__last"), lo + chunk - 1)
+    return chunks.select(*cols, F.explode(F.sequence(lo, hi)).alias(name))

@@ -20,7 +20,7 @@ from wattrail.functions.timecols import minutes_between, resample_bucket
 from wattrail.operators.intervals import assign_to_intervals, ignition_intervals
 from wattrail.operators.sequence import DEFAULT_BUCKET_SECONDS
 from wattrail.operators.typed import typed_samples
-from wattrail.session import materialize, storage_dir
+from wattrail.session import materialize, output_dir
 from wattrail.sources.tables import read_events
 
 TRIP_SIGNALS = ("FuelSinceRestart", "FuelLevel", "BatterySOC", "Odometer", "VehicleSpeed", "ElectricRange",
@@ -149,7 +149,7 @@ def write_report(df: DataFrame, reports_dir: str, label: str, table: str) -> str
 def _report_job(spark: SparkSession, root: str, build, table: str, reports_dir: str | None,
                 label: str | None) -> DataFrame:
     samples = typed_samples(read_events(spark, root))
-    reports_dir = reports_dir or f"{storage_dir(spark)}/reports"
+    reports_dir = reports_dir or output_dir(spark, root, "reports")
     path = write_report(build(samples), reports_dir, label or report_label(), table)
     return spark.read.parquet(path)
 
