@@ -34,13 +34,16 @@ class Signal:
 class CustomSignal(Signal):
     """A user-defined signal.
 
-    ``convert`` maps the value text to the typed value (a double for kind ``float``, a
-    long code for kind ``enum``); ``valid`` says whether a row may become a sample;
+    ``parse`` prepares the value text (for example trims or lower-cases it);
+    ``convert`` maps the parsed text to the typed value (a double for kind ``float``,
+    a long code for kind ``enum``); ``valid`` says, given the typed value, whether a
+    row may become a sample;
     ``reason`` is the quarantine reason for rows that fail ``valid``. Each hook is
     optional: without ``convert`` the kind's own conversion applies, without
     ``valid`` every non-NULL value is accepted.
     """
 
+    parse: Callable[[Column], Column] | None = field(default=None, compare=False)
     convert: Callable[[Column], Column] | None = field(default=None, compare=False)
     valid: Callable[[Column], Column] | None = field(default=None, compare=False)
     reason: str = "invalid_value"

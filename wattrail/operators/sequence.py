@@ -90,3 +90,69 @@ def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col:
     lo = F.col("__first") + F.col("__c") * chunk
     hi = F.least(F.col("__last"), lo + chunk - 1)
     return chunks.select(*cols, F.explode(F.sequence(lo, hi)).alias(name))
+
+
+def as_of(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
+          right_order: Sequence[str], values: Sequence[str], prefix: str = "asof_",
+          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """For each left row, the values of the last right row at or before its time (same keys).
+
+    Right rows are ordered by (right_time, *right_order); a right row at exactly the
+    left time counts. A sort-based sweep over the union of both sides, bucketed in
+    time, with each bucket's first rows carried in from the last right row of an
+    earlier bucket: no pair of rows is ever formed, and no task holds a whole key.
+    Adds ``prefix + v`` for each value column (NULL when there is no such right row).
+    """
+    b = "__b"
+    vstruct = F.struct(*[F.col(v) for v in values])
+    left_cols = [c for c in left.columns]
+    l_rows = left.select(*[F.col(k) for k in keys], F.col(left_time).alias("__t"), F.lit(1).alias("__kind"),
+                         F.lit(None).alias("__o"), F.lit(None).cast(right.select(vstruct.alias("v")).schema["v"]
+                                                                     .dataType).alias("__v"),
+                         F.struct(*[F.col(c) for c in left_cols]).alias("__left"))
+    order_struct = F.struct(*[F.col(c) for c in right_order]) if right_order else F.lit(None)
+    r_rows = right.select(*[F.col(k) for k in keys], F.col(right_time).alias("__t"), F.lit(0).alias("__kind"),
+                          order_struct.alias("__o"), vstruct.alias("__v"),
+                          F.lit(None).cast(left.select(F.struct(*[F.col(c) for c in left_cols]).alias("s"))
+                                           .schema["s"].dataType).alias("__left"))
+    if right_order:
+        l_rows = l_rows.withColumn("__o", F.lit(None).cast(r_rows.schema["__o"].dataType))
+    else:
+        l_rows = l_rows.withColumn("__o", F.lit(None).cast("int"))
+        r_rows = r_rows.withColumn("__o", F.lit(None).cast("int"))
+    both = r_rows.unionByName(l_rows).withColumn(b, time_bucket(F.col("__t"), bucket_seconds))
+    w = (Window.partitionBy(*keys, b).orderBy("__t", "__kind", "__o")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    swept = both.withColumn("__hit", F.last("__v", ignorenulls=True).over(w)).filter(F.col("__kind") == 1)
+
+    last_right = (right.withColumn(b, time_bucket(F.col(right_time), bucket_seconds))
+                  .groupBy(*keys, b).agg(F.max_by(vstruct, F.struct(F.col(right_time), order_struct)).alias("__lv")))
+    left_buckets = (left.select(*keys, time_bucket(F.col(left_time), bucket_seconds).alias(b)).distinct()
+                    .withColumn("__lv", F.lit(None).cast(last_right.schema["__lv"].dataType)))
+    wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (last_right.unionByName(left_buckets).groupBy(*keys, b)
+             .agg(F.first("__lv", ignorenulls=True).alias("__lv"))
+             .select(*keys, b, F.last("__lv", ignorenulls=True).over(wb).alias("__in")))
+    j = swept.join(carry, on=[*keys, b], how="left")
+    hit = F.coalesce(F.col("__hit"), F.col("__in"))
+    return j.select(*[F.col("__left")[c].alias(c) for c in left_cols],
+                    *[hit[v].alias(prefix + v) for v in values])
+
+
+def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> DataFrame:
+    """A dense 1-based position over the whole DataFrame in ``order`` (ties broken arbitrarily).
+
+    Distributed: a range-partitioned sort, row positions inside each partition, and
+    offsets from the per-partition counts (one small row per partition). The sorted
+    rows are checkpointed first so the positions and the counts see the same rows.
+    """
+    from wattrail.session import materialize
+    ordered = df.orderBy(*order).select("*", F.spark_partition_id().alias("__p"),
+                                         F.monotonically_increasing_id().alias("__m"))
+    ordered = materialize(ordered)
+    local = F.col("__m") - F.shiftleft(F.col("__p").cast("long"), 33)
+    counts = ordered.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
+    wp = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__p", F.coalesce(F.sum("__n").over(wp), F.lit(0)).alias("__off"))
+    j = ordered.join(F.broadcast(offsets), "__p")
+    return j.select(*df.columns, (F.col("__off") + local + 1).alias(name))

@@ -21,15 +21,16 @@ def _typed_values(catalog: Catalog, signal: Column, value: Column) -> tuple[Colu
     reason = F.when(kind == F.lit(FLOAT), F.lit("bad_number"))
     for custom in catalog.custom():
         is_it = signal == F.lit(custom.name)
-        if custom.convert is not None:
-            converted = custom.convert(value)
-            if custom.kind == FLOAT:
-                num = F.when(is_it, converted.cast("double")).otherwise(num)
-            else:
-                code = F.when(is_it, converted.cast("long")).otherwise(code)
-        ok = custom.valid(value) if custom.valid is not None else F.lit(True)
-        target = num if custom.kind == FLOAT else code
-        valid = F.when(is_it, F.coalesce(ok, F.lit(False)) & target.isNotNull()).otherwise(valid)
+        parsed = custom.parse(value) if custom.parse is not None else value
+        if custom.kind == FLOAT:
+            converted = (custom.convert(parsed) if custom.convert is not None else finite_number(parsed)).cast("double")
+            num = F.when(is_it, converted).otherwise(num)
+        else:
+            converted = (custom.convert(parsed) if custom.convert is not None
+                         else F.array_position(F.array(*[F.lit(x) for x in custom.labels]), parsed)).cast("long")
+            code = F.when(is_it, converted).otherwise(code)
+        ok = custom.valid(converted) if custom.valid is not None else F.lit(True)
+        valid = F.when(is_it, F.coalesce(ok, F.lit(False)) & converted.isNotNull()).otherwise(valid)
         reason = F.when(is_it, F.lit(custom.reason)).otherwise(reason)
     return num, code, valid, reason
 

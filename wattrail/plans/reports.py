@@ -35,55 +35,81 @@ STOP_COLUMNS = ("vehicle_id", "start_time", "end_time", "duration", "charged", "
                 "highest_charge_level", "charge_fault", "latitude", "longitude", "lat_long")
 
 
-def _matched(samples: DataFrame, intervals: DataFrame, signals, code: int, bucket_seconds: int) -> DataFrame:
+REPORT_SIGNALS = tuple(dict.fromkeys(TRIP_SIGNALS + STOP_SIGNALS))
+
+
+def matched_samples(samples: DataFrame, intervals: DataFrame, signals=REPORT_SIGNALS,
+                    codes=(IGNITION_RUN, IGNITION_OFF), bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                    include_empty: bool = True) -> DataFrame:
+    """Samples of the named signals matched to the ignition intervals of the given codes."""
     needed = samples.filter(F.col("signal").isin(list(signals)))
     runs = intervals.select("vehicle_id", "start_time", "end_time", "value_code")
     a = assign_to_intervals(needed, runs, ["vehicle_id", "signal", "event_time", "value_num", "value_code"],
-                            bucket_seconds, include_empty=True)
-    return a.filter(F.col("interval_code") == code)
+                            bucket_seconds, include_empty=include_empty)
+    return a.filter(F.col("interval_code").isin(list(codes)))
 
 
-def trips(samples: DataFrame, intervals: DataFrame | None = None, catalog: Catalog = CATALOG,
-          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """One row per closed ignition run interval with its trip measures.
-
-    Measures over the trip's samples: fuel_consumed = max FuelSinceRestart;
-    tank_consumed, battery_soc_delta, distance and electric_range_consumed are max -
-    min of FuelLevel, BatterySOC, Odometer and ElectricRange; speed_max and speed_avg
-    are the max and per-sample mean of VehicleSpeed; NULL without samples. Start and
-    end positions are the first and last bucket of the trip's own GPS trace.
-    """
-    if intervals is None:
-        intervals = materialize(ignition_intervals(samples, catalog, bucket_seconds))
-    m = _matched(samples, intervals, TRIP_SIGNALS, IGNITION_RUN, bucket_seconds)
-    sig, v = F.col("signal"), F.col("value_num")
+def bucket_measures(matched: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
+    """Partial measures per (interval, 60-second GPS bucket): the first of two aggregation levels."""
+    sig, v, code = F.col("signal"), F.col("value_num"), F.col("value_code")
+    charger_labels = catalog[CHARGER].labels
+    status_labels = catalog[CHARGE_STATUS].labels
+    l1, l2, dc = (charger_labels.index(x) + 1 for x in ("AC_Level1_120v", "AC_Level2_120v", "DC_Fast_Charging"))
+    done, fault = (status_labels.index(x) + 1 for x in ("ChargeComplete", "Faulted"))
+    is_charger, is_status = sig == CHARGER, sig == CHARGE_STATUS
+    level = (F.when(is_charger & (code == dc), 3).when(is_charger & (code == l2), 2)
+             .when(is_charger & (code == l1), 1).otherwise(0))
 
     def of(name):
         return F.when(sig == name, v)
 
-    per_bucket = (m.groupBy("vehicle_id", "interval_start", "interval_end",
+    return (matched.groupBy("vehicle_id", "interval_start", "interval_end", "interval_code",
                             resample_bucket(F.col("event_time"), 60, "nearest").alias("gps_bucket"))
-                  .agg(F.max(of("FuelSinceRestart")).alias("fuel_max"),
-                       F.max(of("FuelLevel")).alias("tank_max"), F.min(of("FuelLevel")).alias("tank_min"),
-                       F.max(of("BatterySOC")).alias("soc_max"), F.min(of("BatterySOC")).alias("soc_min"),
-                       F.max(of("Odometer")).alias("odo_max"), F.min(of("Odometer")).alias("odo_min"),
-                       F.max(of("VehicleSpeed")).alias("speed_max"), F.sum(of("VehicleSpeed")).alias("speed_sum"),
-                       F.count(of("VehicleSpeed")).alias("speed_n"),
-                       F.max(of("ElectricRange")).alias("range_max"), F.min(of("ElectricRange")).alias("range_min"),
-                       F.avg(of("Latitude")).alias("lat"), F.avg(of("Longitude")).alias("lon")))
-    has_fix = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    point = F.struct("lat", "lon")
+            .agg(F.max(of("FuelSinceRestart")).alias("fuel_max"),
+                 F.max(of("FuelLevel")).alias("tank_max"), F.min(of("FuelLevel")).alias("tank_min"),
+                 F.max(of("BatterySOC")).alias("soc_max"), F.min(of("BatterySOC")).alias("soc_min"),
+                 F.count(of("BatterySOC")).alias("soc_n"),
+                 F.max(of("Odometer")).alias("odo_max"), F.min(of("Odometer")).alias("odo_min"),
+                 F.max(of("VehicleSpeed")).alias("speed_max"), F.sum(of("VehicleSpeed")).alias("speed_sum"),
+                 F.count(of("VehicleSpeed")).alias("speed_n"),
+                 F.max(of("ElectricRange")).alias("range_max"), F.min(of("ElectricRange")).alias("range_min"),
+                 F.sum(of("Latitude")).alias("lat_sum"), F.count(of("Latitude")).alias("lat_n"),
+                 F.sum(of("Longitude")).alias("lon_sum"), F.count(of("Longitude")).alias("lon_n"),
+                 F.max(level).alias("charge_level"),
+                 F.bool_or(is_status & (code == done)).alias("completed"),
+                 F.bool_or(is_status & (code == fault)).alias("faulted")))
+
+
+def interval_measures(per_bucket: DataFrame) -> DataFrame:
+    """Trip and stop measures per interval, from the per-bucket partials.
+
+    Start and end positions are the first and last bucket having both coordinates
+    (bucket means); stop positions are plain means over all the stop's samples.
+    """
+    lat = F.try_divide(F.col("lat_sum"), F.col("lat_n"))
+    lon = F.try_divide(F.col("lon_sum"), F.col("lon_n"))
+    has_fix = (F.col("lat_n") > 0) & (F.col("lon_n") > 0)
+    point = F.struct(lat.alias("lat"), lon.alias("lon"))
     fix_time = F.when(has_fix, F.col("gps_bucket"))
-    per_trip = (per_bucket.groupBy("vehicle_id", "interval_start", "interval_end")
-                .agg(F.max("fuel_max").alias("fuel_consumed"),
-                     (F.max("tank_max") - F.min("tank_min")).alias("tank_consumed"),
-                     F.max("soc_max").alias("battery_soc_max"), F.min("soc_min").alias("battery_soc_min"),
-                     (F.max("odo_max") - F.min("odo_min")).alias("distance"),
-                     F.max("speed_max").alias("speed_max"),
-                     F.try_divide(F.sum("speed_sum"), F.sum("speed_n")).alias("speed_avg"),
-                     (F.max("range_max") - F.min("range_min")).alias("electric_range_consumed"),
-                     F.min_by(point, fix_time).alias("first_fix"), F.max_by(point, fix_time).alias("last_fix")))
-    return per_trip.select(
+    return (per_bucket.groupBy("vehicle_id", "interval_start", "interval_end", "interval_code")
+            .agg(F.max("fuel_max").alias("fuel_consumed"),
+                 (F.max("tank_max") - F.min("tank_min")).alias("tank_consumed"),
+                 F.max("soc_max").alias("battery_soc_max"), F.min("soc_min").alias("battery_soc_min"),
+                 F.sum("soc_n").alias("soc_n"),
+                 (F.max("odo_max") - F.min("odo_min")).alias("distance"),
+                 F.max("speed_max").alias("speed_max"),
+                 F.try_divide(F.sum("speed_sum"), F.sum("speed_n")).alias("speed_avg"),
+                 (F.max("range_max") - F.min("range_min")).alias("electric_range_consumed"),
+                 F.min_by(point, fix_time).alias("first_fix"), F.max_by(point, fix_time).alias("last_fix"),
+                 F.try_divide(F.sum("lat_sum"), F.sum("lat_n")).alias("latitude"),
+                 F.try_divide(F.sum("lon_sum"), F.sum("lon_n")).alias("longitude"),
+                 F.max("charge_level").alias("charge_level"),
+                 F.bool_or("completed").alias("completed"), F.bool_or("faulted").alias("faulted")))
+
+
+def trip_rows(measures: DataFrame) -> DataFrame:
+    t = measures.filter(F.col("interval_code") == IGNITION_RUN)
+    return t.select(
         "vehicle_id", F.col("interval_start").alias("start_time"), F.col("interval_end").alias("end_time"),
         minutes_between(F.col("interval_start"), F.col("interval_end")).alias("duration"),
         "fuel_consumed", "tank_consumed", "battery_soc_max", "battery_soc_min",
@@ -95,8 +121,46 @@ def trips(samples: DataFrame, intervals: DataFrame | None = None, catalog: Catal
         lat_long_label(F.col("last_fix.lat"), F.col("last_fix.lon")).alias("end_lat_long"))
 
 
-def stops(samples: DataFrame, intervals: DataFrame | None = None, catalog: Catalog = CATALOG,
+def stop_rows(measures: DataFrame, with_battery: bool = False) -> DataFrame:
+    s = measures.filter(F.col("interval_code") == IGNITION_OFF)
+    lvl = F.coalesce(F.col("charge_level"), F.lit(0)).cast("long")
+    extra = [F.col("battery_soc_min").alias("soc_min"), F.col("battery_soc_max").alias("soc_max"),
+             F.col("soc_n").alias("soc_n")] if with_battery else []
+    return s.select(
+        "vehicle_id", F.col("interval_start").alias("start_time"), F.col("interval_end").alias("end_time"),
+        minutes_between(F.col("interval_start"), F.col("interval_end")).alias("duration"),
+        (lvl > 0).alias("charged"), F.coalesce(F.col("completed"), F.lit(False)).alias("charge_completed"),
+        lvl.alias("highest_charge_level"), F.coalesce(F.col("faulted"), F.lit(False)).alias("charge_fault"),
+        "latitude", "longitude", lat_long_label(F.col("latitude"), F.col("longitude")).alias("lat_long"), *extra)
+
+
+def report_measures(samples: DataFrame, intervals: DataFrame | None = None, catalog: Catalog = CATALOG,
+                    codes=(IGNITION_RUN, IGNITION_OFF), bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Measures of every closed trip and stop interval, from one sweep and two aggregation levels."""
+    if intervals is None:
+        intervals = materialize(ignition_intervals(samples, catalog, bucket_seconds))
+    signals = REPORT_SIGNALS if IGNITION_OFF in codes else TRIP_SIGNALS
+    if IGNITION_RUN not in codes:
+        signals = STOP_SIGNALS + ("BatterySOC",)
+    m = matched_samples(samples, intervals, signals, codes, bucket_seconds)
+    return interval_measures(bucket_measures(m, catalog))
+
+
+def trips(samples: DataFrame, intervals: DataFrame | None = None, catalog: Catalog = CATALOG,
           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """One row per closed ignition run interval with its trip measures.
+
+    Measures over the trip's samples: fuel_consumed = max FuelSinceRestart;
+    tank_consumed, battery_soc_delta, distance and electric_range_consumed are max -
+    min of FuelLevel, BatterySOC, Odometer and ElectricRange; speed_max and speed_avg
+    are the max and per-sample mean of VehicleSpeed; NULL without samples. Start and
+    end positions are the first and last bucket of the trip's own GPS trace.
+    """
+    return trip_rows(report_measures(samples, intervals, catalog, (IGNITION_RUN,), bucket_seconds))
+
+
+def stops(samples: DataFrame, intervals: DataFrame | None = None, catalog: Catalog = CATALOG,
+          bucket_seconds: int = DEFAULT_BUCKET_SECONDS, with_battery: bool = False) -> DataFrame:
     """One row per closed ignition off interval with its charging outcome and mean position.
 
     charged: some ChargerType sample is a Level 1, Level 2 or DC fast charger;
@@ -104,33 +168,14 @@ def stops(samples: DataFrame, intervals: DataFrame | None = None, catalog: Catal
     0; charge_completed and charge_fault: some ChargeStatus ChargeComplete or Faulted.
     Position: plain means of the stop's Latitude and Longitude samples.
     """
-    if intervals is None:
-        intervals = materialize(ignition_intervals(samples, catalog, bucket_seconds))
-    m = _matched(samples, intervals, STOP_SIGNALS, IGNITION_OFF, bucket_seconds)
-    charger_labels = catalog[CHARGER].labels
-    status_labels = catalog[CHARGE_STATUS].labels
-    l1, l2, dc = (charger_labels.index(x) + 1 for x in ("AC_Level1_120v", "AC_Level2_120v", "DC_Fast_Charging"))
-    done, fault = (status_labels.index(x) + 1 for x in ("ChargeComplete", "Faulted"))
-    sig, code = F.col("signal"), F.col("value_code")
-    is_charger = sig == CHARGER
-    is_status = sig == CHARGE_STATUS
-    level = (F.when(is_charger & (code == dc), 3).when(is_charger & (code == l2), 2)
-             .when(is_charger & (code == l1), 1).otherwise(0))
-    out = (m.groupBy("vehicle_id", "interval_start", "interval_end")
-                .agg(F.max(level).alias("highest_charge_level"),
-                     F.bool_or(is_status & (code == done)).alias("charge_completed"),
-                     F.bool_or(is_status & (code == fault)).alias("charge_fault"),
-                     F.avg(F.when(sig == "Latitude", F.col("value_num"))).alias("latitude"),
-                     F.avg(F.when(sig == "Longitude", F.col("value_num"))).alias("longitude")))
-    lvl = F.coalesce(F.col("highest_charge_level"), F.lit(0)).cast("long")
-    return out.select(
-        "vehicle_id", F.col("interval_start").alias("start_time"), F.col("interval_end").alias("end_time"),
-        minutes_between(F.col("interval_start"), F.col("interval_end")).alias("duration"),
-        (lvl > 0).alias("charged"),
-        F.coalesce(F.col("charge_completed"), F.lit(False)).alias("charge_completed"),
-        lvl.alias("highest_charge_level"),
-        F.coalesce(F.col("charge_fault"), F.lit(False)).alias("charge_fault"),
-        "latitude", "longitude", lat_long_label(F.col("latitude"), F.col("longitude")).alias("lat_long"))
+    return stop_rows(report_measures(samples, intervals, catalog, (IGNITION_OFF,), bucket_seconds), with_battery)
+
+
+def trips_and_stops(samples: DataFrame, catalog: Catalog = CATALOG,
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Both reports from one sweep; the per-interval measures are checkpointed once and split."""
+    measures = materialize(report_measures(samples, None, catalog, (IGNITION_RUN, IGNITION_OFF), bucket_seconds))
+    return trip_rows(measures), stop_rows(measures, with_battery=True)
 
 
 def report_label(now: datetime.datetime | None = None) -> str:

@@ -22,6 +22,7 @@ from wattrail.operators.sequence import ordinal
 from wattrail.operators.typed import SAMPLE_COLUMNS, decode_enum_codes as decode_of
 from wattrail.operators.typed import classify_events, sample_rejects as rejects_of, typed_samples as typed_of
 from wattrail.session import materialize, output_dir
+from wattrail.sources.sinks import write_partitioned
 from wattrail.sources.tables import read_events, read_table
 
 
@@ -35,17 +36,16 @@ def write_typed_samples(events: DataFrame, out_dir: str, catalog: Catalog = CATA
 
     Samples are partitioned by signal and UTC event date and sorted by vehicle and time
     inside each file, so readers prune by signal and date and skip row groups by
-    vehicle. Both outputs come from one classification of the events, cached for the
-    two writes.
+    vehicle. The classification is checkpointed once and feeds both writes.
     """
-    classified = classify_events(events, catalog)
+    classified = materialize(classify_events(events, catalog))
     samples_path = f"{out_dir}/typed_samples"
     rejects_path = f"{out_dir}/sample_rejects"
     good = (classified.filter(F.col("reason").isNull())
             .select("vehicle_id", "event_time", F.col("catalog_signal").alias("signal"), "wire_name", "value_num",
                     "value_code", "source_file", utc_day(F.col("event_time")).alias("event_date"))
-            .sortWithinPartitions("signal", "event_date", "vehicle_id", "event_time"))
-    good.write.mode("overwrite").partitionBy("signal", "event_date").parquet(samples_path)
+            )
+    write_partitioned(good, samples_path, ["signal", "event_date"], ["vehicle_id", "event_time"])
     bad = classified.filter(F.col("reason").isNotNull()).select(
         "vehicle_id", "event_time", F.col("wire_name").alias("signal"), "value", "source_file", "reason")
     bad.write.mode("overwrite").parquet(rejects_path)
