@@ -215,3 +215,18 @@ def trip_basics(spark: SparkSession, root: str) -> DataFrame:
     """For every trip in the fleet: how long, how far and how fast."""
     t = trips(typed_samples(read_events(spark, root)))
     return t.select("vehicle_id", "start_time", "end_time", "duration", "distance", "speed_max", "speed_avg")
+
+
+def _sql_text(relative: str) -> str:
+    from pathlib import Path
+    return (Path(__file__).resolve().parent.parent / relative).read_text()
+
+
+# Reference SQL for DuckDB over the event store (registered as view signal_events):
+# typed samples, ignition intervals by row numbers and self-joins, and trips by a plain
+# range join; it shares no method with the Spark plan above.
+TRIPS_SQL = (_sql_text("operators/typed_samples.sql") + _sql_text("operators/state_intervals.sql")
+             + _sql_text("plans/trips.sql") + "\nSELECT * FROM trips")
+TRIP_BASICS_SQL = (_sql_text("operators/typed_samples.sql") + _sql_text("operators/state_intervals.sql")
+                   + _sql_text("plans/trips.sql")
+                   + "\nSELECT vehicle_id, start_time, end_time, duration, distance, speed_max, speed_avg FROM trips")
