@@ -46,3 +46,54 @@ def test_read_rule_and_manifest(spark):
     m = {r["file_path"]: r for r in file_manifest(listing).collect()}
     assert set(m) == {"ingest/A/x.json.gz", "ingest/A/old/y.json.gz", "ingest/B/x.json.gz"}
     assert m["ingest/A/x.json.gz"]["xcfile_id"] == m["ingest/B/x.json.gz"]["xcfile_id"]
+
+
+FLOAT_WIRES = {"electric_range", "range_per_charge_available", "vehicle_speed", "fuel_consumed_since_restart",
+               "odometer", "latitude", "longitude", "fuel_level", "engine_speed", "battery_level"}
+
+
+def _python_reason(line):
+    """The same rules written with Python's json module, line by line."""
+    import json
+    import math
+    import re
+    dec = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    try:
+        o = json.loads(line.strip())
+    except ValueError:
+        return "not_json", None
+    if not isinstance(o, dict):
+        return "not_json", None
+    if any(o.get(k) is None for k in ("name", "value", "timestamp")):
+        return "missing_field", None
+    ts = o["timestamp"]
+    if isinstance(ts, bool) or not (isinstance(ts, (int, float)) or (isinstance(ts, str) and dec.match(ts))):
+        return "bad_timestamp", None
+    v = o["value"]
+    if isinstance(v, bool):
+        text = "true" if v else "false"
+    elif isinstance(v, (int, float)):
+        text = re.search(r'"value"\s*:\s*(-?[0-9][0-9.eE+-]*)', line).group(1)
+    elif isinstance(v, str):
+        text = v
+    else:
+        text = json.dumps(v, separators=(",", ":"))
+    if o["name"] in FLOAT_WIRES:
+        s = text.strip(" \t\n\r\f\v")
+        if not (dec.match(s) and math.isfinite(float(s))):
+            return "bad_value", text
+    return None, text
+
+
+def test_matches_python_json_on_landing_zone(spark):
+    from conftest import data_dir
+    from wattrail.sources.tables import read_table
+    root = data_dir("sf0.001")
+    lines = scan_lines(read_table(spark, root, "log_files"), read_table(spark, root, "log_lines"))
+    rows = classify_lines(lines).collect()
+    assert rows
+    for r in rows:
+        reason, text = _python_reason(r["line"])
+        assert r["reason"] == reason, r["line"]
+        if reason in (None, "bad_value"):
+            assert r["value"] == text, r["line"]

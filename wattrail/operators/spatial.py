@@ -67,6 +67,8 @@ def nearest_station(positions: DataFrame, stations: DataFrame, keys: Sequence[st
         if last:
             break
         pending = materialize(pending.join(done.select(lat_c, lon_c), [lat_c, lon_c], "left_anti"))
+        if pending.isEmpty():
+            break
     out = resolved[0]
     for r in resolved[1:]:
         out = out.unionByName(r)
