@@ -30,19 +30,27 @@ def _guaranteed_km(lat, size: float):
 
 
 def nearest_station(positions: DataFrame, stations: DataFrame, keys: Sequence[str] = ("latitude", "longitude"),
-                    levels: Sequence[float] = NEAREST_LEVELS) -> DataFrame:
+                    levels: Sequence[float] = NEAREST_LEVELS, classes: Sequence[str] | None = None) -> DataFrame:
     """For each distinct position, the nearest station (ties: smaller station_id) and its distance.
 
     Level by level, a position looks only at stations in its own and the eight
     surrounding cells; the answer is final when the best distance is within the
     radius that block is sure to cover, otherwise the position moves to the next,
     coarser level. Stations with NULL coordinates are ignored.
+    With ``classes``, stations carry an array column ``classes`` naming the classes
+    they belong to, and the search answers every (position, class) pair in the same
+    pass; the output then has a ``class`` column.
     Output: the key columns plus station_id, distance_km, status, level.
     """
     lat_c, lon_c = keys
-    st = stations.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "station_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"), "status", "level")
-    pending = positions.select(lat_c, lon_c).filter(F.col(lat_c).isNotNull() & F.col(lon_c).isNotNull()).distinct()
+    kind = classes if classes else ["any"]
+    st = stations.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    st_classes = F.col("classes") if classes else F.array(F.lit("any"))
+    st = st.select("station_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"), "status",
+                   "level", F.explode(st_classes).alias("class"))
+    lat_c, lon_c = keys
+    pending = (positions.select(lat_c, lon_c).filter(F.col(lat_c).isNotNull() & F.col(lon_c).isNotNull()).distinct()
+               .select(lat_c, lon_c, F.explode(F.array(*[F.lit(k) for k in kind])).alias("class")))
     pending = materialize(pending)
     resolved = []
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
@@ -50,15 +58,15 @@ def nearest_station(positions: DataFrame, stations: DataFrame, keys: Sequence[st
     for i, size in enumerate(levels):
         last = i == len(levels) - 1
         cy, cx = _cells(F.col(lat_c), F.col(lon_c), size)
-        probes = pending.select(lat_c, lon_c, F.explode(offsets).alias("o")).select(
-            lat_c, lon_c, (cy + F.col("o.dy")).alias("cy"), (cx + F.col("o.dx")).alias("cx"))
+        probes = pending.select(lat_c, lon_c, "class", F.explode(offsets).alias("o")).select(
+            lat_c, lon_c, "class", (cy + F.col("o.dy")).alias("cy"), (cx + F.col("o.dx")).alias("cx"))
         scy, scx = _cells(F.col("s_lat"), F.col("s_lon"), size)
         cells = broadcast_if_small(st.select("*", scy.alias("cy"), scx.alias("cx")))
-        pairs = probes.join(cells, ["cy", "cx"], "inner").withColumn(
+        pairs = probes.join(cells, ["class", "cy", "cx"], "inner").withColumn(
             "d", haversine_km(F.col(lat_c), F.col(lon_c), F.col("s_lat"), F.col("s_lon")))
-        best = pairs.groupBy(lat_c, lon_c).agg(
+        best = pairs.groupBy(lat_c, lon_c, "class").agg(
             F.min(F.struct("d", "station_id", "status", "level")).alias("b"))
-        best = materialize(best.select(lat_c, lon_c, "b"))
+        best = materialize(best.select(lat_c, lon_c, "class", "b"))
         if last:
             done = best
         else:
@@ -66,13 +74,14 @@ def nearest_station(positions: DataFrame, stations: DataFrame, keys: Sequence[st
         resolved.append(done)
         if last:
             break
-        pending = materialize(pending.join(done.select(lat_c, lon_c), [lat_c, lon_c], "left_anti"))
+        pending = materialize(pending.join(done.select(lat_c, lon_c, "class"), [lat_c, lon_c, "class"], "left_anti"))
         if pending.isEmpty():
             break
     out = resolved[0]
     for r in resolved[1:]:
         out = out.unionByName(r)
-    return out.select(lat_c, lon_c, F.col("b.station_id").alias("station_id"), F.col("b.d").alias("distance_km"),
+    cols = [lat_c, lon_c] + (["class"] if classes else [])
+    return out.select(*cols, F.col("b.station_id").alias("station_id"), F.col("b.d").alias("distance_km"),
                       F.col("b.status").alias("status"), F.col("b.level").alias("level"))
 
 
