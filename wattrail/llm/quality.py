@@ -32,7 +32,8 @@ RULES = (
     Rule("n_words", low=20),
     Rule("repeat_ratio", high=0.30),
     Rule("mean_word_chars", low=2, high=14),
-    Rule("symbol_ratio", high=0.10),
+    Rule("symbol_ratio", high=0.06),
+    Rule("same_word_ratio", high=0.30),
     Rule("stop_word_ratio", low=0.04),
     Rule("dup_line_ratio", high=0.50),
 )
@@ -45,7 +46,7 @@ def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters of
     ``#*$%&|<>``), ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an
     earlier one), ``n_repeat_words`` (words within 8-word windows that the text holds
-    twice or more) and ``n_stop_words``. A null text counts as empty: every count is 0,
+    twice or more), ``n_same_words`` (equal to the word before) and ``n_stop_words``. A null text counts as empty: every count is 0,
     and so is every ratio. Columns of these names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -75,12 +76,14 @@ def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
         "n_lines": F.size("__lines").cast("long"),
         "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
+        "n_same_words": F.size(F.filter(words, lambda w, i: F.coalesce(w == F.get(words, i - 1), F.lit(False)))).cast("long"),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long"),
     }).drop("__words", "__lines", "__windows", "__pairs")
     ratio = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return df.withColumns({
         "repeat_ratio": ratio("n_repeat_words", "n_words"),
         "mean_word_chars": ratio("word_chars", "n_words"),
+        "same_word_ratio": ratio("n_same_words", "n_words"),
         "symbol_ratio": ratio("n_symbols", "word_chars"),
         "stop_word_ratio": ratio("n_stop_words", "n_words"),
         "dup_line_ratio": ratio("n_dup_lines", "n_lines"),

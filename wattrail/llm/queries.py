@@ -68,7 +68,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & quality.passes()).alias("kept"), "mean_word_chars", "symbol_ratio", "stop_word_ratio", "dup_line_ratio")
+        (~failed & quality.passes()).alias("kept"), "mean_word_chars", "symbol_ratio", "same_word_ratio", "stop_word_ratio", "dup_line_ratio")
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
