@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattrail.llm import bpe, chat, packing, quality, sharding, topk, urls
+from wattrail.llm import bpe, chat, packing, quality, repeats, sharding, topk, urls
 from wattrail.sources.tables import read_table
 
 URL_RULES = (
@@ -47,6 +47,15 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
                            "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Removes every 400-byte string that occurs more than once among all documents; digests of what is left."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.remove_repeats(documents).select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"), "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document by byte-level BPE and decodes it again; digests of the ids and of the bytes."""
     path = vocabulary_file("byte_bpe_multi_50k.tiktoken")
