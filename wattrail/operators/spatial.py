@@ -114,17 +114,17 @@ def link_positions(points: DataFrame, reach_km: float) -> DataFrame:
     return near.select("a", "b")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     Rounds of min-label propagation along edges followed by pointer jumping (each
-    node adopts its label's label), checkpointed every round; the loop on the
-    driver only counts changed labels.
+    node adopts its label's label), checkpointed every round, until no
+    label changes. Labels only ever fall, so the loop ends. The driver only sees whether one changed.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = materialize(both)
     labels = materialize(nodes.select(F.col("pid").alias("node"), F.col("pid").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         sent = both.join(labels.select(F.col("node").alias("a"), "label"), "a").select(F.col("b").alias("node"),
                                                                                     "label")
         merged = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
@@ -139,4 +139,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
