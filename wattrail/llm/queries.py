@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattrail.llm import bpe, chat, packing, quality, repeats, sharding, topk, urls
+from wattrail.llm import bpe, chat, near_dup, packing, quality, repeats, sharding, topk, urls
 from wattrail.sources.tables import read_table
 
 URL_RULES = (
@@ -56,6 +56,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, and whether it is the one of its class to keep."""
+    classes = near_dup.near_duplicates(read_table(spark, folder, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document by byte-level BPE and decodes it again; digests of the ids and of the bytes."""
     path = vocabulary_file("byte_bpe_multi_50k.tiktoken")
