@@ -32,8 +32,8 @@ GRAM = 100
 BATCHES = 4
 #: Windows of a text that are hashed at a time.
 SLICE = 1 << 18
-#: Differing runs of one anchor that one task compares; more are spread over several.
-TOGETHER = 500
+#: Differing runs of one anchor that one task compares, some 6 MB of text; more are spread over several.
+TOGETHER = 8192
 
 RUN_SCHEMA = "doc_id long, anchor long, run long, start long, last long, periodic boolean"
 
