@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+from wattrail.functions import text
+from wattrail.sources import logs
 from wattrail.sources.logs import classify_lines, file_manifest, scan_lines
 
 LINES = [
@@ -97,3 +99,24 @@ def test_matches_python_json_on_landing_zone(spark):
         assert r["reason"] == reason, r["line"]
         if reason in (None, "bad_value"):
             assert r["value"] == text, r["line"]
+
+
+def test_only_one_object_with_its_own_keys(spark):
+    stamp = '"timestamp": 1700000000'
+    cases = {
+        '{"name": "x", "meta": {"value": 5}, "value": "20", ' + stamp + "}": (None, "20"),
+        '{"name": "x", "value": 1.50, ' + stamp + "} tail": ("not_json", None),
+        '{"name": "x", "value": 1.50, ' + stamp + '} {"a": 1}': ("not_json", None),
+        "{'name': 'x', 'value': 1}": ("not_json", None),
+        '{"name": "x", "value": "a } b {", ' + stamp + "}": (None, "a } b {"),
+        '{"name": "x", "value": 1.50, ' + stamp + "} ": (None, "1.50"),
+    }
+    df = spark.createDataFrame([("V", "ingest/V/a.gz", i, line) for i, line in enumerate(cases)],
+                               "vehicle_id string, file_path string, line_no long, line string")
+    found = {r["line"]: (r["reason"], r["value"]) for r in logs.classify_lines(df).collect()}
+    assert found == cases
+
+
+def test_a_final_line_break_makes_a_string_unsafe(spark):
+    df = spark.createDataFrame([("Eco",), ("Eco\n",), ("",), (None,)], "text string")
+    assert [r[0] for r in df.select(text.is_safe_string(df["text"])).collect()] == [True, False, False, False]

@@ -5,11 +5,15 @@ from __future__ import annotations
 import tempfile
 
 from conftest import data_dir
+from pyspark.sql import functions as F
+
 from wattrail.operators.intervals import state_intervals
 from wattrail.operators.stats import latest_state
 from wattrail.operators.typed import typed_samples
-from wattrail.sources.tables import read_events
+from wattrail.sources import logs
+from wattrail.sources.tables import read_events, read_table
 from wattrail.streaming import jobs
+from wattrail.streaming.ingest import ingest_incremental
 
 
 def _rows(df, cols):
@@ -29,3 +33,26 @@ def test_streams_equal_batch(spark):
     iv_cols = ["vehicle_id", "value_code", "start_time", "end_time", "duration_s"]
     streamed = jobs.stream_ignition_intervals(spark, root, out + "/intervals")
     assert _rows(streamed, iv_cols) == _rows(state_intervals(s, ["IgnitionRunStatus"]), iv_cols)
+
+
+def test_streams_follow_a_folder_of_part_files(spark):
+    events = read_events(spark, data_dir("sf0.001")).limit(4000).cache()
+    root = tempfile.mkdtemp(prefix="stream-parts-")
+    late = F.pmod(F.xxhash64("event_time"), F.lit(3)) == 0
+    for part in (~late, late):
+        events.where(part).write.mode("append").parquet(f"{root}/signal_events.parquet")
+        live = jobs.stream_latest_state(spark, root, root + "/latest")
+        cols = ["vehicle_id", "signal", "event_time", "value_num", "value_code"]
+        assert _rows(live, cols) == _rows(latest_state(typed_samples(read_events(spark, root))), cols)
+
+
+def test_incremental_ingest_adds_files_that_arrive_later(spark):
+    source, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="ingest-test-")
+    files, lines = read_table(spark, source, "log_files"), read_table(spark, source, "log_lines")
+    some = F.pmod(F.xxhash64("file_path"), F.lit(2)) == 0
+    counts = []
+    for part in (some, ~some, F.lit(False)):
+        for name, table in (("log_files", files), ("log_lines", lines)):
+            table.where(part).write.mode("append").parquet(f"{root}/{name}.parquet")
+        counts.append(ingest_incremental(spark, root, root + "/out").count())
+    assert 0 < counts[0] < counts[1] == counts[2] == logs.typed_lines(logs.scan_lines(files, lines)).count()

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer numeral: optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Characters allowed in a string signal: ASCII letters and digits, space, and _ - + . ,
-SAFE_STRING_PATTERN = r"^[A-Za-z0-9_ +.,-]+$"
+SAFE_STRING_PATTERN = r"^[A-Za-z0-9_ +.,-]+\z"
 
 WHITESPACE = " \t\n\r\f\u000b"
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattrail.functions.geo import KM_PER_DEGREE, haversine_km
-from wattrail.session import broadcast_if_small, materialize
+from wattrail.session import materialize
 
 # Grid cell sizes in degrees, finest first; the last cell covers the globe, so every position resolves.
 NEAREST_LEVELS = (0.01, 0.1, 1.0, 10.0, 360.0)
@@ -61,7 +61,7 @@ def nearest_station(positions: DataFrame, stations: DataFrame, keys: Sequence[st
         probes = pending.select(lat_c, lon_c, "class", F.explode(offsets).alias("o")).select(
             lat_c, lon_c, "class", (cy + F.col("o.dy")).alias("cy"), (cx + F.col("o.dx")).alias("cx"))
         scy, scx = _cells(F.col("s_lat"), F.col("s_lon"), size)
-        cells = broadcast_if_small(st.select("*", scy.alias("cy"), scx.alias("cx")))
+        cells = st.select("*", scy.alias("cy"), scx.alias("cx"))
         pairs = probes.join(cells, ["class", "cy", "cx"], "inner").withColumn(
             "d", haversine_km(F.col(lat_c), F.col(lon_c), F.col("s_lat"), F.col("s_lon")))
         best = pairs.groupBy(lat_c, lon_c, "class").agg(

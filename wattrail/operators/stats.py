@@ -101,7 +101,7 @@ def tag_bands(samples: DataFrame, bands: DataFrame) -> DataFrame:
     s = samples.filter(F.col("value_num").isNotNull())
     cond = ((s["signal"] == b["band_signal"]) & (s["value_num"] >= b["min_value"])
             & (s["value_num"] <= b["max_value"]))
-    return s.join(F.broadcast(b), cond, "inner")
+    return s.join(b, cond, "inner")
 
 
 def band_counts(samples: DataFrame, bands: DataFrame) -> DataFrame:

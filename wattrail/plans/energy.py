@@ -69,18 +69,22 @@ def fuel_savings(spark: SparkSession, root: str, battery_kwh: float = 60.0, km_p
     A charged stop adds SOC gain x battery_kwh, replacing km_per_kwh / km_per_gallon
     gallons per kWh at the gasoline price, minus the electricity cost. A stop with a
     missed charging opportunity could have filled the battery from its highest SOC
-    at the Level 2 tariff; that fuel and money are the missed savings.
+    at the Level 2 tariff; that fuel and money are the missed savings. Only vehicles
+    that plug in (BEV, PHEV) count, and only stops whose SOC is known.
     """
     t, s = trips_and_stops(samples_of(spark, root))
     prices = read_table(spark, root, "energy_prices")
     outcome = classify_stops(s, read_table(spark, root, "charging_stations"), radius_km)
     st = s.join(outcome, ["vehicle_id", "start_time"], "inner")
+    plugged = (read_table(spark, root, "vehicle_models").where(F.col("vehicle_type").isin("BEV", "PHEV")).select("model_id").distinct()
+               .join(read_table(spark, root, "fleet_vehicles").select("vehicle_id", "model_id"), "model_id").select("vehicle_id"))
+    st = st.join(plugged, "vehicle_id", "left_semi")
     kwh = F.when(F.col("outcome") == "charged", (F.col("soc_max") - F.col("soc_min")) / 100.0 * battery_kwh).when(
-        F.col("outcome") == "missed_opportunity", (100.0 - F.coalesce(F.col("soc_max"), F.lit(0.0))) / 100.0
+        F.col("outcome") == "missed_opportunity", (100.0 - F.col("soc_max")) / 100.0
         * battery_kwh)
     tariff = F.when(F.col("outcome") == "charged", _tariff_of_level(F.col("highest_charge_level"))).otherwise(
         F.lit(LEVEL_TARIFF[2]))
-    base = st.filter(F.col("outcome").isin("charged", "missed_opportunity")).select(
+    base = st.filter(F.col("outcome").isin("charged", "missed_opportunity") & kwh.isNotNull()).select(
         "vehicle_id", "start_time", "outcome", kwh.alias("kwh"), tariff.alias("energy"))
     elec = _priced(base, prices, "energy").withColumnRenamed("tariff_price", "kwh_price").drop("tariff_unit")
     gas = _priced(elec.withColumn("fuel", F.lit(GASOLINE)), prices, "fuel").withColumnRenamed(

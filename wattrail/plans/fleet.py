@@ -16,7 +16,7 @@ from wattrail.operators.intervals import ignition_intervals
 from wattrail.operators.sequence import as_of, with_neighbour
 from wattrail.plans.reports import bucket_measures, matched_samples, stops, trips, trips_and_stops
 from wattrail.plans.store import samples_of
-from wattrail.session import broadcast_if_small, materialize
+from wattrail.session import materialize
 from wattrail.sources.tables import read_table
 
 
@@ -41,8 +41,8 @@ def fleet_summary_rollup(spark: SparkSession, root: str) -> DataFrame:
     Departments compare trimmed and case-folded and are reported in lower case.
     """
     t = trips(samples_of(spark, root))
-    fleet = broadcast_if_small(read_table(spark, root, "fleet_vehicles").select(
-        "vehicle_id", "model_id", F.lower(F.trim(F.col("department"))).alias("department")))
+    fleet = read_table(spark, root, "fleet_vehicles").select(
+        "vehicle_id", "model_id", F.lower(F.trim(F.col("department"))).alias("department"))
     j = t.join(fleet, "vehicle_id", "left")
     g = j.rollup("department", "model_id").agg(
         F.grouping_id().alias("gid"), F.countDistinct("vehicle_id").alias("n_vehicles"),
@@ -72,7 +72,7 @@ def charging_by_model(spark: SparkSession, root: str) -> DataFrame:
         F.first("vehicle_type").alias("vehicle_type"))
     fleet = read_table(spark, root, "fleet_vehicles").select("vehicle_id", "model_id")
     known = fleet.join(models, "model_id", "inner")
-    j = s.join(broadcast_if_small(known), "vehicle_id", "left")
+    j = s.join(known, "vehicle_id", "left")
     return j.groupBy("model_id", "vehicle_type").agg(
         F.countDistinct("vehicle_id").alias("n_vehicles"), F.count(F.lit(1)).alias("n_stops"),
         F.count_if(F.col("charged")).alias("n_charged"),

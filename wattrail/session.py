@@ -81,18 +81,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
-
-
-
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df, max_rows: int = BROADCAST_ROW_LIMIT):
-    """Mark a reference table for broadcast only after checking its size.
-
-    The table is counted (one cheap action on a small table); above ``max_rows`` it
-    is returned unmarked and the join shuffles both sides instead.
-    """
-    from pyspark.sql import functions as F
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattrail.functions.catalog import CATALOG, Catalog
+from wattrail.session import output_dir, path_exists
 from wattrail.sources import logs
+from wattrail.sources.tables import read_table
 from wattrail.streaming.jobs import run_until_caught_up, write_batch_version
 
+FILES_PER_BATCH = 64
 INGEST_COLUMNS = ("vehicle_id", "event_time", "signal", "wire_name", "value_num", "value_code", "file_path", "line_no")
 
 
@@ -57,3 +60,27 @@ def ingest_stream(lines: DataFrame, out_dir: str, catalog: Catalog = CATALOG) ->
 
 def read_ingested(spark: SparkSession, samples: str) -> DataFrame:
     return spark.read.parquet(samples).select(*INGEST_COLUMNS)
+
+
+def stage_landing_files(listing: DataFrame, lines: DataFrame, stage: str) -> str:
+    """Lays out the lines of each file that isn't staged yet as a folder of its own."""
+    spark = lines.sparkSession
+    new = logs.scan_lines(listing, lines).select("file_path", "line_no", "line")
+    if path_exists(spark, stage):
+        new = new.join(spark.read.parquet(stage).select("file_path").distinct(), "file_path", "left_anti")
+    (new.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+     .write.mode("append").partitionBy("file_path").parquet(stage))
+    return stage
+
+
+def ingest_incremental(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Ingests every landing-zone file once; a later run adds the files that have arrived since.
+
+    The landing zone is given as a listing and its decompressed lines, so the lines of
+    new files are staged by file first and the stream takes the files up from there.
+    """
+    out = out_dir or output_dir(spark, root, "ingest_incremental")
+    stage = stage_landing_files(read_table(spark, root, "log_files"), read_table(spark, root, "log_lines"), f"{out}/stage")
+    stream = (spark.readStream.schema("line_no long, line string, file_path string").option("maxFilesPerTrigger", FILES_PER_BATCH)
+              .option("basePath", stage).parquet(stage + "/file_path=*"))
+    return read_ingested(spark, ingest_stream(stream.select("file_path", "line_no", "line"), out))

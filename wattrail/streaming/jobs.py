@@ -31,12 +31,15 @@ TRIP_STREAM_COLUMNS = ("vehicle_id", "start_time", "end_time", "duration", "dist
 
 def table_stream(spark: SparkSession, root: str, name: str = "signal_events",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table's Parquet files under ``root`` read as a stream of arriving files."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A table's Parquet files read as a stream of arriving files: the parts of its folder, or its single file."""
+    table = spark.read.parquet(table_path(root, name))
+    reader = spark.readStream.schema(table.schema)
+    single = all(f.rstrip("/").endswith(f"/{name}.parquet") for f in table.inputFiles())
+    if single:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(root if single else table_path(root, name))
 
 
 def run_until_caught_up(writer) -> None:
