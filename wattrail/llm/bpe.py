@@ -28,6 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Pieces, token pairs and words that a task remembers at a time, each.
 REMEMBERED = 1_000_000
+LONGEST_REMEMBERED = 100
 
 
 class Vocabulary:
@@ -39,8 +40,10 @@ class Vocabulary:
         self.longest = max(map(len, ranks))
         self.split = regex.compile(pattern).findall
         self._fits: dict[tuple[int, int], bool] = {}
-        self._whole = {rank for token, rank in ranks.items() if self.merge(token) == [rank]}
+        # Some tokens never come up, as their own bytes are encoded otherwise.
+        self.usable = {token: rank for token, rank in ranks.items() if self.merge(token) == [rank]}
         self._words: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
 
     @classmethod
     def read(cls, path: str, pattern: str = PATTERN) -> Vocabulary:
@@ -84,10 +87,15 @@ class PrefixTable:
 
     def _last(self, end: int) -> int:
         v, data, last = self.vocabulary, self.data, self.last
+        find, fits = v.usable.get, v._fits.get
         for start in range(max(0, end - v.longest), end):
-            token = v.ranks.get(data[start:end])
-            if token is not None and token in v._whole and (not start or v.fits(last[start - 1], token)):
-                return token
+            token = find(data[start:end])
+            if token is not None:
+                if not start:
+                    return token
+                known = fits((last[start - 1], token))
+                if known or known is None and v.fits(last[start - 1], token):
+                    return token
         raise ValueError("the vocabulary lacks a single byte")
 
     def edit(self, start: int, end: int, new: bytes) -> int:
@@ -149,12 +157,24 @@ def _word(word: str, vocabulary: Vocabulary) -> bytes:
             raise _Gap
         if text == word:
             text = " " + word
-    ids = vocabulary._words[word] = b"".join([_piece(p, vocabulary) for p in vocabulary.split(text)])
+    ids = b"".join([_piece(p, vocabulary) for p in vocabulary.split(text)])
+    if len(word) <= LONGEST_REMEMBERED:
+        vocabulary._words[word] = ids
     return ids
 
 
 def _piece(piece: str, vocabulary: Vocabulary) -> bytes:
-    return np.array(PrefixTable(vocabulary, piece.encode()).ids(), "<u4").tobytes()
+    known = vocabulary._pieces
+    ids = known.get(piece)
+    if ids is None:
+        data = piece.encode()
+        token = vocabulary.usable.get(data)
+        ids = np.array(PrefixTable(vocabulary, data).ids() if token is None else [token], "<u4").tobytes()
+        if len(known) >= REMEMBERED // 2:
+            known.clear()
+        if len(data) <= LONGEST_REMEMBERED:
+            known[piece] = ids
+    return ids
 
 
 @lru_cache(maxsize=2)
