@@ -25,7 +25,8 @@ def found(df):
 
 def test_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK_ROWS", 16)
-    monkeypatch.setattr(topk, "TASK_BLOCKS", 3)
+    monkeypatch.setattr(topk, "TASK_ROWS", 100)
+    monkeypatch.setattr(topk, "TASK_QUERIES", 20)
     vectors = topk.quantise(spark.read.parquet(data_dir("sf0.001") + "/embeddings.parquet"))
     rows = {r["vec_id"]: r["v"] for r in vectors.collect()}
     assert found(topk.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)) == brute(rows, 20)
@@ -50,3 +51,10 @@ def test_blocks_below_the_bound_are_not_scored(monkeypatch):
     monkeypatch.setattr(topk, "_product", lambda a, b, f=topk._product: (scored.append(len(b)), f(a, b))[1])
     topk.search_blocks(np.array([-1]), near[:1], [np.arange(40), np.arange(40, 80)], [near, far], 5)
     assert scored.count(40) == 1
+
+
+def test_many_copies_of_one_vector_keep_the_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 8)
+    rows = {i: [3, 3] if i % 3 else [i % 5, -1] for i in range(200)}
+    vectors = spark.createDataFrame(list(rows.items()), "vec_id long, v array<long>")
+    assert found(topk.top_k(vectors.where("vec_id % 20 = 0"), vectors, 7)) == brute(rows, 7)

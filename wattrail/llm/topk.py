@@ -21,9 +21,9 @@ from wattrail.session import materialize
 
 SCALE = 64
 BLOCK_ROWS = 512
-QUERY_ROWS = 256
-#: Blocks that one task holds at a time, with one block of queries.
-TASK_BLOCKS = 32
+#: Vectors and queries that one task holds at a time, about.
+TASK_ROWS = 8192
+TASK_QUERIES = 2048
 NOTHING = np.iinfo(np.int64).min
 
 BLOCK_SCHEMA = "ids binary, vectors binary, kind string"
@@ -94,8 +94,10 @@ def search_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: list[np.ndarr
     """Ids and scores of each query's k best vectors in these blocks; ``NOTHING`` fills missing places.
 
     Each query visits the blocks by falling bound and stops at the first whose bound is
-    below its k-th best score. An equal bound may still hold a tie with a smaller id.
+    below its k-th best score. A block with an equal bound is scored only if it has a
+    smaller id than the k-th best, so many copies of one vector cost little.
     """
+    first_id = np.array([i.min() for i in ids])
     high, low = (np.stack([f(b, axis=0) for b in blocks]) for f in (np.max, np.min))
     bound = _product(np.maximum(queries, 0), high) + _product(np.minimum(queries, 0), low)
     order = np.argsort(-bound, axis=1, kind="stable")
@@ -103,13 +105,16 @@ def search_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: list[np.ndarr
     best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
     for place in range(len(blocks)):
         block = order[:, place]
-        open_ = np.flatnonzero(bound[np.arange(len(queries)), block] >= best[:, -1])
-        if not len(open_):
+        limit = bound[np.arange(len(queries)), block]
+        if (limit < best[:, -1]).all():
             break
+        open_ = np.flatnonzero((limit > best[:, -1]) | (limit == best[:, -1]) & (first_id[block] < best_ids[:, -1]))
         for b in np.unique(block[open_]):
             rows = open_[block[open_] == b]
             scores = _product(queries[rows], blocks[b])
             scores[query_ids[rows][:, None] == ids[b]] = NOTHING
+            better = (scores >= best[rows, -1:]).any(axis=1)
+            rows, scores = rows[better], scores[better]
             scores = np.concatenate((best[rows], scores), axis=1)
             whose = np.concatenate((best_ids[rows], np.broadcast_to(ids[b], (len(rows), len(ids[b])))), axis=1)
             top = np.lexsort((whose, ~scores))[:, :k]
@@ -117,6 +122,14 @@ def search_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: list[np.ndarr
     return best_ids, best
 
 
+def _grouped(blocks: DataFrame, group: str, rows: int) -> tuple[DataFrame, int]:
+    """The blocks, written once and dealt into groups of about ``rows`` vectors, and the number of groups."""
+    blocks = materialize(blocks.withColumn("number", F.monotonically_increasing_id()))
+    n_bytes = blocks.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+    groups = -(-n_bytes // (8 * rows)) or 1
+    return blocks.withColumn(group, F.pmod(F.xxhash64("number"), F.lit(groups)).cast("int")), groups
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     """Each query's ``k`` highest inner products with all vectors but those of its own id.
 
@@ -125,28 +138,28 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     where there are fewer vectors. Scores are exact while they fit into 64 bits, and
     shorter vectors count as padded with 0.
 
-    A task holds one block of queries and at most ``TASK_BLOCKS`` blocks of vectors, and
-    sends on k rows for each query; a window then merges those.
+    Blocks of vectors and of queries are dealt into groups of about ``TASK_ROWS`` and
+    ``TASK_QUERIES`` rows. A task holds one group of each, and sends on k rows for each
+    query; a window then merges those.
     """
-    packed = materialize(pack_blocks(vectors, BLOCK_ROWS).withColumn("number", F.monotonically_increasing_id()))
-    asked = materialize(pack_blocks(queries, QUERY_ROWS).withColumn("asked", F.monotonically_increasing_id()))
-    parts = -(-packed.count() // TASK_BLOCKS) or 1
-    # Every block of queries meets every part of the blocks, so both sides are copied to the pairs' keys.
+    asked, asked_groups = _grouped(pack_blocks(queries, BLOCK_ROWS), "asked", TASK_QUERIES)
+    packed, parts = _grouped(pack_blocks(vectors, BLOCK_ROWS), "part", TASK_ROWS)
+    # Every group of queries meets every group of vectors, so both sides are copied to the pairs' keys.
     left = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    right = (packed.withColumn("part", F.pmod(F.xxhash64("number"), F.lit(parts)).cast("int"))
-             .crossJoin(asked.select(F.col("asked").alias("asked_by"))))
+    right = packed.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(asked_groups - 1))))
 
     def search(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        (query_ids,), (own,) = _unpack(q)
-        ids, blocks = _unpack(d)
-        width = max(m.shape[1] for m in (own, *blocks))
-        found, scores = search_blocks(query_ids, _widen(own, width), ids, [_widen(b, width) for b in blocks], k)
+        (query_ids, own), (ids, blocks) = _unpack(q), _unpack(d)
+        width = max(m.shape[1] for m in (*own, *blocks))
+        query_ids = np.concatenate(query_ids)
+        found, scores = search_blocks(query_ids, np.concatenate([_widen(m, width) for m in own]), ids,
+                                      [_widen(b, width) for b in blocks], k)
         there = scores != NOTHING
         return pd.DataFrame({"query_id": np.repeat(query_ids, there.sum(axis=1)), "vec_id": found[there], "score": scores[there]})
 
-    found = (left.groupBy("asked", "part").cogroup(right.groupBy("asked_by", "part"))
+    found = (left.groupBy("asked", "part").cogroup(right.groupBy("asked", "part"))
              .applyInPandas(search, "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
