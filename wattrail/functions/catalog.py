@@ -110,6 +110,17 @@ class Catalog:
     def custom(self) -> list[CustomSignal]:
         return [s for s in self.signals if isinstance(s, CustomSignal)]
 
+    def select_signals(self, samples: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The samples of the named signals; the samples must have been typed with this catalog.
+
+        Where the samples carry their wire name, it is tested too: unlike the signal, which
+        is looked up, that test reaches the scan of the event store.
+        """
+        kept = samples.filter(F.col("signal").isin(list(names)))
+        if "wire_name" in samples.columns and all(n in self._by_name for n in names):
+            kept = kept.filter(F.col("wire_name").isin([w for n in names for w in self[n].wire_names]))
+        return kept
+
     # Column expressions -------------------------------------------------------------
 
     def signal_of(self, wire: Column) -> Column:

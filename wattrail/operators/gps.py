@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattrail.functions.catalog import CATALOG
 from wattrail.functions.timecols import in_whole_second_range, resample_bucket
 
 LATITUDE = "Latitude"
@@ -20,8 +21,8 @@ def gps_trace(samples: DataFrame, keys: Sequence[str] = ("vehicle_id",), width_s
     One aggregation with conditional means: the latitude and longitude series are
     never joined. ``total_signals`` adds both sample counts.
     """
-    s = samples.filter(F.col("signal").isin(LATITUDE, LONGITUDE)
-                       & in_whole_second_range(F.col("event_time"), begin, end))
+    s = (CATALOG.select_signals(samples, [LATITUDE, LONGITUDE])
+         .filter(in_whole_second_range(F.col("event_time"), begin, end)))
     is_lat = F.col("signal") == LATITUDE
     is_lon = F.col("signal") == LONGITUDE
     g = (s.groupBy(*keys, resample_bucket(F.col("event_time"), width_seconds, align).alias("trace_time"))

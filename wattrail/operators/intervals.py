@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattrail.functions.catalog import CATALOG, ENUM, IGNITION, Catalog
-from wattrail.functions.timecols import time_bucket, whole_second_time, whole_seconds_between
+from wattrail.functions.timecols import in_whole_second_range, time_bucket, whole_second_time, whole_seconds_between
 from wattrail.operators.sequence import DEFAULT_BUCKET_SECONDS, with_neighbour
 
 
@@ -49,22 +49,27 @@ def state_changes(samples: DataFrame, signals: Sequence[str] | None = None, cata
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Samples at which an enum signal changes state, with the previous code."""
     names = list(signals) if signals else catalog.names(ENUM)
-    enum = samples.filter(F.col("signal").isin(names))
+    enum = catalog.select_signals(samples, names)
     ch = runs(enum, ["vehicle_id", "signal"], "event_time", "value_code", bucket_seconds)
     return ch.select("vehicle_id", "signal", F.col("start_time").alias("event_time"),
                      F.col("value").alias("value_code"), F.col("prev_value").alias("prev_code"))
 
 
 def state_intervals(samples: DataFrame, signals: Sequence[str] | None = None, states: Sequence[int] | None = None,
-                    catalog: Catalog = CATALOG, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    catalog: Catalog = CATALOG, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                    begin=None, end=None) -> DataFrame:
     """Intervals of constant enum code per vehicle and signal; the last one is open.
 
+    ``begin`` and ``end`` keep the samples of a whole-second range before changes are
+    found, so the first interval starts at the first sample of the range.
+
     Code 0 (a text that is no label) is a state of its own, so it ends the current
     interval. ``states`` filters by code only after the runs are formed, so filtering
     never merges neighbouring runs.
     """
     names = list(signals) if signals else catalog.names(ENUM)
-    enum = samples.filter(F.col("signal").isin(names))
+    enum = catalog.select_signals(samples, names)
+    enum = enum.filter(in_whole_second_range(F.col("event_time"), begin, end))
     keys = ["vehicle_id", "signal"]
     ch = runs(enum, keys, "event_time", "value_code", bucket_seconds)
     iv = close_runs(ch.select(*keys, "start_time", "value"), keys, bucket_seconds)
@@ -82,12 +87,14 @@ def ignition_intervals(samples: DataFrame, catalog: Catalog = CATALOG,
 
 
 def raw_state_intervals(events: DataFrame, wire_name: str = "ignition_status",
-                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS, begin=None, end=None) -> DataFrame:
     """Intervals of constant raw value text for one wire name, on the untyped events.
 
-    Texts compare exactly, so 'RUN', 'run' and ' run' are different states.
+    Texts compare exactly, so 'RUN', 'run' and ' run' are different states. ``begin`` and
+    ``end`` keep the rows of a whole-second range before changes are found.
     """
-    rows = events.filter((F.col("signal") == wire_name) & F.col("value").isNotNull())
+    rows = events.filter((F.col("signal") == wire_name) & F.col("value").isNotNull()
+                         & in_whole_second_range(F.col("event_time"), begin, end))
     keys = ["vehicle_id"]
     ch = runs(rows, keys, "event_time", "value", bucket_seconds)
     iv = close_runs(ch.select(*keys, "start_time", "value"), keys, bucket_seconds)

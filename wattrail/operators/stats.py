@@ -38,7 +38,7 @@ def signal_statistics(samples: DataFrame, vehicles: DataFrame, signals: Sequence
     whole-second range [begin, end] has n = 0 and NULL statistics.
     """
     names = list(signals) if signals else catalog.names(FLOAT)
-    s = samples.filter(F.col("signal").isin(names) & in_whole_second_range(F.col("event_time"), begin, end))
+    s = catalog.select_signals(samples, names).filter(in_whole_second_range(F.col("event_time"), begin, end))
     stats = s.groupBy("vehicle_id", "signal").agg(*_stat_aggs(F.col("value_num")))
     grid = _grid(vehicles.select("vehicle_id").distinct(), names)
     out = grid.join(stats, ["vehicle_id", "signal"], "left")
@@ -50,8 +50,8 @@ def count_values(samples: DataFrame, vehicles: DataFrame, catalog: Catalog = CAT
                  begin=None, end=None) -> DataFrame:
     """Per vehicle, enum signal and label: how many samples carry that label's code (0 if none)."""
     enums = [s for s in catalog.signals if s.kind == ENUM and s.labels]
-    s = samples.filter(F.col("signal").isin([e.name for e in enums])
-                       & in_whole_second_range(F.col("event_time"), begin, end))
+    s = (catalog.select_signals(samples, [e.name for e in enums])
+         .filter(in_whole_second_range(F.col("event_time"), begin, end)))
     counts = s.groupBy("vehicle_id", "signal", F.col("value_code").alias("code")).agg(F.count(F.lit(1)).alias("n"))
     labels = F.array(*[F.struct(F.lit(e.name).alias("signal"), F.lit(lab).alias("label"), F.lit(i + 1).cast("long")
                                 .alias("code")) for e in enums for i, lab in enumerate(e.labels)])
@@ -65,23 +65,23 @@ def resample(samples: DataFrame, width_seconds: int = 60, align: str = "nearest"
              signals: Sequence[str] | None = None, begin=None, end=None, catalog: Catalog = CATALOG) -> DataFrame:
     """Mean and sample count per (vehicle, float signal, bucket); empty buckets are absent."""
     names = list(signals) if signals else catalog.names(FLOAT)
-    s = samples.filter(F.col("signal").isin(names) & in_whole_second_range(F.col("event_time"), begin, end))
+    s = catalog.select_signals(samples, names).filter(in_whole_second_range(F.col("event_time"), begin, end))
     return (s.groupBy("vehicle_id", "signal",
                       resample_bucket(F.col("event_time"), width_seconds, align).alias("bucket_time"))
             .agg(F.avg("value_num").alias("mean"), F.count(F.lit(1)).alias("n_samples")))
 
 
 def range_samples(samples: DataFrame, signal: str, vehicle: str | None = None, begin=None, end=None,
-                  order: str = "asc") -> DataFrame:
+                  order: str = "asc", catalog: Catalog = CATALOG) -> DataFrame:
     """Samples of one signal (and one vehicle, when given) in a whole-second range, in time order."""
     if order not in ("asc", "desc"):
         raise ValueError("order must be 'asc' or 'desc'")
-    cond = (F.col("signal") == signal) & in_whole_second_range(F.col("event_time"), begin, end)
+    cond = in_whole_second_range(F.col("event_time"), begin, end)
     if vehicle is not None:
         cond = cond & (F.col("vehicle_id") == vehicle)
     cols = ["event_time", "value_num", "value_code"]
     sort = [F.col(c).asc_nulls_first() if order == "asc" else F.col(c).desc_nulls_last() for c in cols]
-    return samples.filter(cond).select("vehicle_id", "signal", *cols).orderBy(*sort)
+    return catalog.select_signals(samples, [signal]).filter(cond).select("vehicle_id", "signal", *cols).orderBy(*sort)
 
 
 def distinct_bands(bands: DataFrame) -> DataFrame:
@@ -116,14 +116,14 @@ def band_counts(samples: DataFrame, bands: DataFrame) -> DataFrame:
 
 def odometer_daily_distance(samples: DataFrame) -> DataFrame:
     """Per vehicle and UTC day: the spread (max - min) of the day's Odometer samples."""
-    s = samples.filter(F.col("signal") == "Odometer")
+    s = CATALOG.select_signals(samples, ["Odometer"])
     return (s.groupBy("vehicle_id", utc_day(F.col("event_time")).alias("day"))
             .agg((F.max("value_num") - F.min("value_num")).alias("distance"), F.count(F.lit(1)).alias("n_samples")))
 
 
 def speed_quantiles(samples: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of VehicleSpeed per vehicle (rank error 1/accuracy)."""
-    s = samples.filter(F.col("signal") == "VehicleSpeed")
+    s = CATALOG.select_signals(samples, ["VehicleSpeed"])
     q = s.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n"),
                                     F.percentile_approx("value_num", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return q.select("vehicle_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),

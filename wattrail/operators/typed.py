@@ -75,13 +75,6 @@ def sample_rejects(events: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
 
 def decode_enum_codes(samples: DataFrame, catalog: Catalog = CATALOG) -> DataFrame:
     """Enum samples with their label; NULL for code 0 and codes outside 1..n."""
-    enums = samples.filter(F.col("signal").isin(catalog.names(ENUM)))
+    enums = catalog.select_signals(samples, catalog.names(ENUM))
     return enums.select("vehicle_id", "event_time", "signal", "value_code",
                         catalog.decode(F.col("signal"), F.col("value_code")).alias("label"))
-
-
-def signal_series(samples: DataFrame, signal: str) -> DataFrame:
-    """The three-column view of one signal: vehicle, time and its typed value."""
-    value = "value_code" if CATALOG[signal].kind == ENUM else "value_num"
-    return (samples.filter(F.col("signal") == signal)
-            .select("vehicle_id", "event_time", F.col(value).alias("value")))

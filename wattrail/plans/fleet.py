@@ -151,7 +151,7 @@ def electric_fuel_miles(spark: SparkSession, root: str) -> DataFrame:
                            "event_time", "previous", "prev_", keep=lambda p: p("value_num").isNotNull())
     steps = steps.select("vehicle_id", "event_time",
                          F.greatest(F.col("value_num") - F.col("prev_value_num"), F.lit(0.0)).alias("step"))
-    engine = s.filter(F.col("signal") == ENGINE).select("vehicle_id", "event_time", "value_code")
+    engine = CATALOG.select_signals(s, [ENGINE]).select("vehicle_id", "event_time", "value_code")
     located = as_of(steps, engine, ["vehicle_id"], "event_time", "event_time", ["value_code"], ["value_code"])
     labels = CATALOG[ENGINE].labels
     electric = [labels.index(x) + 1 for x in ELECTRIC_STATES]

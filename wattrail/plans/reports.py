@@ -40,9 +40,9 @@ REPORT_SIGNALS = tuple(dict.fromkeys(TRIP_SIGNALS + STOP_SIGNALS))
 
 def matched_samples(samples: DataFrame, intervals: DataFrame, signals=REPORT_SIGNALS,
                     codes=(IGNITION_RUN, IGNITION_OFF), bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                    include_empty: bool = True) -> DataFrame:
+                    include_empty: bool = True, catalog: Catalog = CATALOG) -> DataFrame:
     """Samples of the named signals matched to the ignition intervals of the given codes."""
-    needed = samples.filter(F.col("signal").isin(list(signals)))
+    needed = catalog.select_signals(samples, signals)
     runs = intervals.select("vehicle_id", "start_time", "end_time", "value_code")
     a = assign_to_intervals(needed, runs, ["vehicle_id", "signal", "event_time", "value_num", "value_code"],
                             bucket_seconds, include_empty=include_empty)
@@ -142,7 +142,7 @@ def report_measures(samples: DataFrame, intervals: DataFrame | None = None, cata
     signals = REPORT_SIGNALS if IGNITION_OFF in codes else TRIP_SIGNALS
     if IGNITION_RUN not in codes:
         signals = STOP_SIGNALS + ("BatterySOC",)
-    m = matched_samples(samples, intervals, signals, codes, bucket_seconds)
+    m = matched_samples(samples, intervals, signals, codes, bucket_seconds, catalog=catalog)
     return interval_measures(bucket_measures(m, catalog))
 
 

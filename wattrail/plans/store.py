@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattrail.functions.catalog import CATALOG, FLOAT, IGNITION, Catalog
+from wattrail.functions.catalog import CATALOG, IGNITION, Catalog
 from wattrail.functions.timecols import utc_day
 from wattrail.operators import stats
 from wattrail.operators.gps import gps_endpoints as trace_endpoints_of
@@ -90,12 +90,13 @@ def state_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes_of(samples_of(spark, root))
 
 
-def state_intervals(spark: SparkSession, root: str, states=None) -> DataFrame:
-    return intervals_of(samples_of(spark, root), states=states)
+def state_intervals(spark: SparkSession, root: str, states=None, begin=None, end=None) -> DataFrame:
+    return intervals_of(samples_of(spark, root), states=states, begin=begin, end=end)
 
 
-def state_intervals_raw(spark: SparkSession, root: str, wire_name: str = "ignition_status") -> DataFrame:
-    return raw_state_intervals(read_events(spark, root), wire_name)
+def state_intervals_raw(spark: SparkSession, root: str, wire_name: str = "ignition_status",
+                        begin=None, end=None) -> DataFrame:
+    return raw_state_intervals(read_events(spark, root), wire_name, begin=begin, end=end)
 
 
 def interval_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -179,5 +180,3 @@ def approx_sample_interval(spark: SparkSession, root: str) -> DataFrame:
 def signal_gaps(spark: SparkSession, root: str, threshold_seconds: float = 3600) -> DataFrame:
     return stats.signal_gaps(samples_of(spark, root), threshold_seconds)
 
-
-FLOAT_SIGNALS = CATALOG.names(FLOAT)
