@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from wattrail.operators.spatial import link_positions, nearest_station
+from wattrail.operators.spatial import connected_components, link_positions, nearest_station
 
 
 def _hav(a, b, c, d):
@@ -39,3 +39,10 @@ def test_links_equal_exhaustive(spark):
     got = {(r["a"], r["b"]) for r in link_positions(df, 0.1).collect()}
     want = {(a[0], b[0]) for a in pts for b in pts if a[0] < b[0] and _hav(a[1], a[2], b[1], b[2]) <= 0.1}
     assert got == want
+
+
+def test_components_of_a_chain_a_star_and_single_nodes(spark):
+    edges = [(i, i + 1) for i in range(10, 40)] + [(60, i) for i in range(50, 60)]
+    nodes = spark.createDataFrame([(i,) for i in [*range(10, 41), *range(50, 61), 70]], "pid long")
+    labels = {r["node"]: r["label"] for r in connected_components(nodes, spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert labels == {**{i: 10 for i in range(10, 41)}, **{i: 50 for i in range(50, 61)}, 70: 70}

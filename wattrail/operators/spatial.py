@@ -125,17 +125,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = materialize(both)
     labels = materialize(nodes.select(F.col("pid").alias("node"), F.col("pid").alias("label")))
     while True:
-        sent = both.join(labels.select(F.col("node").alias("a"), "label"), "a").select(F.col("b").alias("node"),
-                                                                                    "label")
-        merged = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
-        merged = materialize(merged)
+        sent = both.join(labels.select(F.col("node").alias("a"), "label"), "a").select(
+            F.col("b").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
+        merged = materialize(labels.select("node", "label", F.col("label").alias("old")).unionByName(sent)
+                             .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
         parent = merged.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        hop = merged.join(parent, F.col("label") == F.col("p_node"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"))
-        new = materialize(hop)
-        old = labels.select(F.col("node").alias("o_node"), F.col("label").alias("old"))
-        changed = new.join(old, F.col("node") == F.col("o_node")).filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        new = materialize(merged.join(parent, F.col("label") == F.col("p_node"), "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"), "old"))
+        labels = new.select("node", "label")
+        if new.filter(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
