@@ -54,3 +54,15 @@ def test_partly_covered_characters_stay_when_asked(spark):
                                "text string, spans array<struct<start:long,end:long>>")
     kept = df.select(repeats.without_spans(F.col("text"), F.col("spans"), True)["kept"].cast("string")).collect()
     assert [r[0] for r in kept] == ["aéb", "éb", "a", ""]
+
+
+def test_words_against_a_count_of_all_windows(spark):
+    rng = random.Random(7)
+    word = lambda n: [rng.choice(["a", "bc", "dé", "fgh"]) for _ in range(n)]
+    shared = [word(15) for _ in range(3)]
+    texts = {i: word(rng.randrange(12)) + rng.choice(shared)[rng.randrange(8):] + word(5) + rng.choice(shared) for i in range(40)}
+    texts |= {40: ["la"] * 30, 41: [], 42: ["one"]}
+    windows = Counter(tuple(t[i:i + 10]) for t in texts.values() for i in range(len(t) - 9))
+    want = {i: {p for s in range(len(t) - 9) if windows[tuple(t[s:s + 10])] > 1 for p in range(s, s + 10)} for i, t in texts.items()}
+    df = spark.createDataFrame([(i, " \n"[i % 2].join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert found(repeats.repeated_spans(df, match=10, gram=3, words=True)) == {i: p for i, p in want.items() if p}

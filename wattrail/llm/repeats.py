@@ -12,6 +12,9 @@ byte in 150 begins an anchor. Neighbouring windows with one anchor form a run. R
 whose anchor occurs once hold no repeated window. Runs that are equal as a whole are
 repeated as a whole. Only where runs with equal anchors differ are the windows
 themselves compared.
+
+All this works on words as well as on bytes: a text is then the array of its words'
+hashes, and positions and lengths count words.
 """
 
 from __future__ import annotations
@@ -35,11 +38,33 @@ SLICE = 1 << 18
 #: Differing runs of one anchor that one task compares, some 6 MB of text; more are spread over several.
 TOGETHER = 8192
 
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
 RUN_SCHEMA = "doc_id long, anchor long, run long, start long, last long, periodic boolean"
 
 
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all words in UTF-8 bytes. Chinese and Japanese characters, which no space parts, are words."""
+    space = _SPACE[data]
+    # U+3000 to U+9FFF: three bytes, the first from E3 to E9.
+    alone = (data >= 0xE3) & (data <= 0xE9)
+    after = np.zeros(len(data) + 3, bool)
+    after[np.flatnonzero(alone) + 3] = True
+    begins = ~space & (np.concatenate(([True], space[:-1])) | alone | after[:len(data)])
+    starts = np.flatnonzero(begins)
+    stops = np.flatnonzero(np.append(begins | space, True))
+    return starts, stops[np.searchsorted(stops, starts, side="right")]
+
+
+def items_of(text: str, words: bool) -> np.ndarray:
+    """The bytes of a text, or the hashes of its words."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return span_hash(running_sums(data), *word_edges(data)) if words and len(data) else data.astype(np.uint64) if words else data
+
+
 def _runs(data: np.ndarray, match: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: anchor, hash of all their bytes, first and last window, periodicity."""
+    """Runs of windows with one anchor: anchor, hash of all they hold, first and last window, periodicity."""
     sums = running_sums(data)
     grams = window_hashes(sums, gram)
     width = match - gram + 1
@@ -54,13 +79,13 @@ def _runs(data: np.ndarray, match: int, gram: int) -> tuple[np.ndarray, ...]:
     return least[first].view(np.int64), span_hash(sums, first, last + match).view(np.int64), first, last, times > 1
 
 
-def anchored_runs(documents: DataFrame, match: int = MATCH, gram: int = GRAM) -> DataFrame:
+def anchored_runs(documents: DataFrame, match: int = MATCH, gram: int = GRAM, words: bool = False) -> DataFrame:
     """The runs of every whole text's windows."""
     def find(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                data = np.frombuffer(text.encode(), np.uint8)
+                data = items_of(text, words)
                 for at in range(0, len(data) - match + 1, SLICE):
                     anchor, run, first, last, periodic = _runs(data[at:at + SLICE + match - 1], match, gram)
                     out.append((np.full(len(first), doc_id), anchor, run, first + at, last + at, periodic))
@@ -98,14 +123,14 @@ class SuffixFamily:
         return found
 
 
-def _equal_windows(runs: pd.DataFrame, match: int) -> pd.DataFrame:
+def _equal_windows(runs: pd.DataFrame, match: int, words: bool = False) -> pd.DataFrame:
     """Compares the windows of differing runs.
 
     Returns spans of repeated windows. Windows of ``spread`` runs that are new here may
     still occur in other tasks: each comes back once, with its hash.
     """
-    data = np.frombuffer(b"".join(runs["data"]), np.uint8)
-    length = runs["data"].map(len).to_numpy()
+    data = np.frombuffer(b"".join(runs["data"]), np.uint64 if words else np.uint8)
+    length = runs["data"].map(len).to_numpy() // data.itemsize
     n = length - match + 1
     owner = np.repeat(np.arange(len(runs)), n)
     at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -124,13 +149,14 @@ def _equal_windows(runs: pd.DataFrame, match: int) -> pd.DataFrame:
     return pd.concat([spans.assign(open=False), single.assign(open=True)], ignore_index=True)
 
 
-def repeated_spans(documents: DataFrame, match: int = MATCH, gram: int = GRAM, batches: int = BATCHES) -> DataFrame:
+def repeated_spans(documents: DataFrame, match: int = MATCH, gram: int = GRAM, batches: int = BATCHES,
+                   words: bool = False) -> DataFrame:
     """``doc_id`` and ``spans`` of all bytes covered by a string of ``match`` bytes that starts anywhere else too.
 
     The other start may lie in the same text, and the strings may overlap. Spans are
     byte ranges, may overlap and come in no order. Texts without any have no row. Null
     texts and those shorter than ``match`` hold no such string. ``doc_id`` is unique but
-    for rows repeated as a whole.
+    for rows repeated as a whole. With ``words``, all lengths and positions count words.
     """
     spark = documents.sparkSession
     folder = f"{storage_dir(spark)}/suffixes-{uuid.uuid4().hex}"
@@ -139,7 +165,7 @@ def repeated_spans(documents: DataFrame, match: int = MATCH, gram: int = GRAM, b
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    runs = keep(anchored_runs(documents, match, gram), "runs")
+    runs = keep(anchored_runs(documents, match, gram, words), "runs")
     family, shared = SuffixFamily(folder), []
     for batch in range(batches):
         shared += family.add(runs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
@@ -166,8 +192,8 @@ def repeated_spans(documents: DataFrame, match: int = MATCH, gram: int = GRAM, b
         for batch in batches:
             rows = []
             for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
-                data = text.encode()
-                rows += [{**r, "doc_id": doc_id, "data": data[r["start"]:r["last"] + match]}
+                data = items_of(text, words)
+                rows += [{**r, "doc_id": doc_id, "data": data[r["start"]:r["last"] + match].tobytes()}
                          for r in (x if isinstance(x, dict) else x.asDict() for x in runs)]
             yield pd.DataFrame(rows)[CUT_COLUMNS]
 
@@ -179,9 +205,9 @@ def repeated_spans(documents: DataFrame, match: int = MATCH, gram: int = GRAM, b
             open_ = (batch["anchor"] == batch["anchor"].iat[-1]) & (batch["part"] == batch["part"].iat[-1])
             held, ready = batch[open_], batch[~open_]
             if len(ready):
-                yield _equal_windows(ready.reset_index(drop=True), match)
+                yield _equal_windows(ready.reset_index(drop=True), match, words)
         if held is not None:
-            yield _equal_windows(held.reset_index(drop=True), match)
+            yield _equal_windows(held.reset_index(drop=True), match, words)
 
     # Rows repeated as a whole would give their runs twice.
     pieces = documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id").mapInPandas(cut, CUT_SCHEMA)
@@ -207,10 +233,11 @@ def _merged(spans: Iterable, size: int) -> list[tuple[int, int]]:
     return out
 
 
-def without_spans(text: Column, spans: Column, whole_characters: bool = False) -> Column:
+def without_spans(text: Column, spans: Column, whole_characters: bool = False, words: bool = False) -> Column:
     """A struct of ``kept`` (the bytes outside all spans) and ``n_spans`` (runs of bytes that were removed).
 
-    With ``whole_characters``, a character that is only partly covered stays.
+    With ``whole_characters``, a character that is only partly covered stays. With
+    ``words``, spans count words; the space between two words of a span goes with them.
     """
     @F.pandas_udf("kept binary, n_spans long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -218,6 +245,9 @@ def without_spans(text: Column, spans: Column, whole_characters: bool = False) -
         for text, own in zip(texts, spans, strict=True):
             data = text.encode()
             merged = _merged(own, len(data)) if own is not None else []
+            if words and merged:
+                starts, ends = word_edges(np.frombuffer(data, np.uint8))
+                merged = [(int(starts[s]), int(ends[e - 1])) for s, e in merged]
             if whole_characters:
                 inside = lambda at: at < len(data) and data[at] & 0xC0 == 0x80
                 merged = [(next(i for i in range(s, s + 4) if not inside(i)), next(i for i in range(e, e - 4, -1) if not inside(i))) for s, e in merged]
@@ -229,9 +259,14 @@ def without_spans(text: Column, spans: Column, whole_characters: bool = False) -
     return cut(F.coalesce(text, F.lit("")), spans)
 
 
-def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
-    """Adds ``kept`` and ``n_spans`` (see :func:`without_spans`) for every document's whole text."""
-    spans = repeated_spans(documents).withColumnRenamed("spans", "__spans")
+def remove_repeats(documents: DataFrame, whole_characters: bool = False, words: int | None = None) -> DataFrame:
+    """Adds ``kept`` and ``n_spans`` (see :func:`without_spans`) for every document's whole text.
+
+    A repeated string has ``MATCH`` bytes or more; with ``words``, it has at least so many
+    words, whatever their length and the white space between them.
+    """
+    found = repeated_spans(documents, words, max(1, words // 4), words=True) if words else repeated_spans(documents)
+    spans = found.withColumnRenamed("spans", "__spans")
     return (documents.join(spans.hint("shuffle_hash"), "doc_id", "left")
-            .withColumn("__cut", without_spans(F.col("text"), F.col("__spans"), whole_characters))
+            .withColumn("__cut", without_spans(F.col("text"), F.col("__spans"), whole_characters, bool(words)))
             .withColumns({"kept": F.col("__cut.kept"), "n_spans": F.col("__cut.n_spans")}).drop("__cut", "__spans"))

@@ -1,4 +1,4 @@
-"""Vectorised polynomial hashes over byte arrays: any substring's 64-bit hash from one running sum."""
+"""Vectorised polynomial hashes over arrays of bytes or of word hashes: any substring's 64-bit hash from one running sum."""
 
 from __future__ import annotations
 
@@ -35,7 +35,8 @@ def running_sums(data: np.ndarray, seed: int = 1) -> np.ndarray:
     """Sums s with hash(data[i:j]) = (s[j] - s[i]) * BASE**-i, see :func:`span_hash`."""
     forward, _ = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(byte_table(seed)[data] * forward[:len(data)], out=sums[1:])
+    values = byte_table(seed)[data] if data.dtype == np.uint8 else mix(data + byte_table(seed)[0])
+    np.cumsum(values * forward[:len(data)], out=sums[1:])
     return sums
 
 
@@ -46,7 +47,7 @@ def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
 
 
 def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
-    """Hashes of every window of ``width`` bytes, by start."""
+    """Hashes of every window of ``width`` items, by start."""
     n = len(sums) - width
     _, back = powers(len(sums))
     return mix((sums[width:] - sums[:n]) * back[:n])
