@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattrail.llm import bpe, chat, near_dup, packing, quality, repeats, sharding, topk, urls
+from wattrail.llm import bpe, chat, exact_dup, near_dup, packing, quality, repeats, sharding, topk, urls, whitening
 from wattrail.sources.tables import read_table
 
 URL_RULES = (
@@ -107,3 +107,19 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.assign_shards(documents, "doc_id", tree)
     return sharding.assign_shards(sharding.number_slots(placed, "shard", "doc_id"), "doc_id", sharding.grown_tree(tree), "grown_shard").select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text but for white space, and which of them is kept."""
+    documents = read_table(spark, folder, "documents").select(
+        "doc_id", "text", F.sha2(exact_dup.normalised(F.col("text")), 256).alias("text_sha256"))
+    return exact_dup.exact_duplicates(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, in steps of 1/64 from an origin that keeps them positive."""
+    x = F.col("embedding").cast("array<double>")
+    finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    steps = F.transform(x, lambda c: F.floor(c * 64.0) + 1_000_000)
+    vectors = read_table(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("v"))
+    return whitening.whiten(vectors)
