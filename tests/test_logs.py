@@ -110,6 +110,11 @@ def test_only_one_object_with_its_own_keys(spark):
         "{'name': 'x', 'value': 1}": ("not_json", None),
         '{"name": "x", "value": "a } b {", ' + stamp + "}": (None, "a } b {"),
         '{"name": "x", "value": 1.50, ' + stamp + "} ": (None, "1.50"),
+        '{"name": "x", "meta": ' + '{"value": ' * 60 + "5" + "}" * 60 + ', "value": "20", ' + stamp + "}": (None, "20"),
+        '{"name": "x", "value": 1, "meta": ' + '{"a": ' * 60 + "5" + "}" * 60 + ", " + stamp + "} {}": ("not_json", None),
+        '{"name": "x", "value": [{"value": 1.5}], ' + stamp + "}": (None, '[{"value":1.5}]'),
+        '{"name": "x", "value": "\\ud800é", ' + stamp + "}": (None, "?é"),
+        '{"name": "x", "value": 1, "value": 2.0, ' + stamp + "}": (None, "2.0"),
     }
     df = spark.createDataFrame([("V", "ingest/V/a.gz", i, line) for i, line in enumerate(cases)],
                                "vehicle_id string, file_path string, line_no long, line string")

@@ -63,13 +63,12 @@ def read_ingested(spark: SparkSession, samples: str) -> DataFrame:
 
 
 def stage_landing_files(listing: DataFrame, lines: DataFrame, stage: str) -> str:
-    """Lays out the lines of each file that isn't staged yet as a folder of its own."""
+    """Adds the lines of files that aren't staged yet; all lines of one file lie in the same part file."""
     spark = lines.sparkSession
     new = logs.scan_lines(listing, lines).select("file_path", "line_no", "line")
     if path_exists(spark, stage):
         new = new.join(spark.read.parquet(stage).select("file_path").distinct(), "file_path", "left_anti")
-    (new.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-     .write.mode("append").partitionBy("file_path").parquet(stage))
+    new.repartition("file_path").sortWithinPartitions("file_path", "line_no").write.mode("append").parquet(stage)
     return stage
 
 
@@ -81,6 +80,5 @@ def ingest_incremental(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     out = out_dir or output_dir(spark, root, "ingest_incremental")
     stage = stage_landing_files(read_table(spark, root, "log_files"), read_table(spark, root, "log_lines"), f"{out}/stage")
-    stream = (spark.readStream.schema("line_no long, line string, file_path string").option("maxFilesPerTrigger", FILES_PER_BATCH)
-              .option("basePath", stage).parquet(stage + "/file_path=*"))
+    stream = spark.readStream.schema("file_path string, line_no long, line string").option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(stage)
     return read_ingested(spark, ingest_stream(stream.select("file_path", "line_no", "line"), out))
