@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from wattrail.operators.spatial import connected_components, link_positions, nearest_station
+from wattrail.operators.spatial import connected_components, link_positions, nearest_station, nearest_within
 
 
 def _hav(a, b, c, d):
@@ -32,6 +32,28 @@ def test_nearest_equals_exhaustive(spark):
         assert abs(got[(la, lo)][1] - _hav(la, lo, best[1], best[2])) < 1e-9
 
 
+def far_places(rnd, n):
+    """Positions around the 180th meridian, the poles and everywhere else."""
+    spot = lambda lat, lon, r: (max(-90.0, min(90.0, lat + rnd.uniform(-r, r))), (lon + rnd.uniform(-r, r) + 180) % 360 - 180)
+    return [spot(*rnd.choice([(10, 180, 0.02), (-60, 180, 0.02), (90, 0, 0.01), (89.99, 0, 180), (-90, 0, 0.02), (0, 0, 0.02), (0, 0, 90)])) for _ in range(n)]
+
+
+def test_places_across_the_meridian_and_the_poles(spark):
+    rnd = random.Random(6)
+    stations = [(i, *p, "operational", "L2") for i, p in enumerate(far_places(rnd, 200))]
+    positions = [*far_places(rnd, 200), (10.0, 180.0), (10.0, -180.0)]
+    st = spark.createDataFrame(stations, "station_id long, latitude double, longitude double, status string, level string")
+    pos = spark.createDataFrame(positions, "latitude double, longitude double")
+    best = {p: min((_hav(*p, *s[1:3]), s[0]) for s in stations) for p in positions}
+    found = {(r["latitude"], r["longitude"]): r["distance_km"] for r in nearest_station(pos, st).collect()}
+    assert found.keys() == best.keys() and all(abs(found[p] - best[p][0]) < 1e-6 for p in best)
+    near = {(r["latitude"], r["longitude"]): r["station_id"] for r in nearest_within(pos, st, 0.5).collect()}
+    assert near == {p: i for p, (d, i) in best.items() if d <= 0.5} and len(near) > 20
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(positions)], "pid long, lat double, lon double")
+    pairs = {(i, j) for i, a in enumerate(positions) for j, b in enumerate(positions) if i < j and _hav(*a, *b) <= 0.5}
+    assert {(r["a"], r["b"]) for r in link_positions(df, 0.5).collect()} == pairs and len(pairs) > 20
+
+
 def test_links_equal_exhaustive(spark):
     rnd = random.Random(9)
     pts = [(i, 40.0 + rnd.random() * 0.01, -105.0 + rnd.random() * 0.01) for i in range(150)]

@@ -49,6 +49,11 @@ class CustomSignal(Signal):
     reason: str = "invalid_value"
 
 
+def zero_based(code: Column) -> Column:
+    """An enum code in the other numbering, where the first label is 0 and so is a text that is no label."""
+    return F.greatest(code - 1, F.lit(0))
+
+
 # The catalog's signals: name, kind, wire names, and enum labels in code order (code 1 first).
 BUILT_IN_SIGNALS: tuple[Signal, ...] = (
     Signal("IgnitionRunStatus", ENUM, ("ignition_status",), ("off", "accessory", "run", "start")),

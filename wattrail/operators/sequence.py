@@ -62,6 +62,23 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], car
     return out
 
 
+def fill_forward(df: DataFrame, keys: Sequence[str], time_col: str, columns: Sequence[str],
+                 bucket_seconds: int = 24 * DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Replace NULLs in ``columns`` by the key's last earlier value, all columns in one pass.
+
+    ``time_col`` is unique within ``keys``. Values pass from one time bucket to the next
+    through one row per bucket, so a key's history is never sorted in one task.
+    """
+    b = "__bucket"
+    base = df.withColumn(b, time_bucket(F.col(time_col), bucket_seconds))
+    w = Window.partitionBy(*keys, b).orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
+    wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    ends = base.groupBy(*keys, b).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(time_col))).alias(c) for c in columns])
+    before = ends.select(*keys, b, *[F.last(c, ignorenulls=True).over(wb).alias(f"__{c}") for c in columns])
+    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(w), F.col(f"__{c}")) for c in columns}
+    return base.join(before, [*keys, b]).withColumns(filled).select(*df.columns)
+
+
 def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str, name: str = "seq",
             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add a 1-based position in ``order`` within ``keys`` (ties in any order).

@@ -1,7 +1,10 @@
 """Spatial operators: nearest charging station and destination clusters.
 
 Distances are haversine on a 6371.0 km sphere. No operator compares every stop with
-every station or every other stop: candidates come from grid cells.
+every station or every other stop: candidates come from grid cells. The grid has bands
+of latitude, each cut into as many cells as its length allows. So a position's own and
+the adjoining cells hold everything within one band's height of it, at any latitude and
+across the 180th meridian.
 """
 
 from __future__ import annotations
@@ -9,109 +12,106 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattrail.functions.geo import KM_PER_DEGREE, haversine_km
 from wattrail.session import materialize
 
-# Grid cell sizes in degrees, finest first; the last cell covers the globe, so every position resolves.
+# Band heights in degrees, finest first; the last covers the globe, so every position resolves.
 NEAREST_LEVELS = (0.01, 0.1, 1.0, 10.0, 360.0)
 
 
-def _cells(lat, lon, size: float):
-    return F.floor(lat / F.lit(size)).cast("long"), F.floor(lon / F.lit(size)).cast("long")
+def _cell_in_band(band: Column, lon: Column, size: float) -> tuple[Column, Column]:
+    """The cell of a longitude in a band of latitude, and how many cells the band has."""
+    edge = F.greatest(F.abs(band), F.abs(band + 1)) * size + size
+    # Two positions within reach of each other differ by at most this part of a half turn.
+    reach = F.asin(F.least(F.lit(1.0), F.lit(math.sin(math.radians(min(size, 180)) / 2)) / F.cos(F.radians(F.least(edge, F.lit(89.9999))))))
+    cells = F.greatest(F.floor(F.lit(math.pi) / reach), F.lit(1))
+    return F.least(F.floor(F.pmod(lon, F.lit(360.0)) / 360.0 * cells), cells - 1), cells
 
 
-def _guaranteed_km(lat, size: float):
-    """Distance from a position to the outside of its 3x3 block of cells, bounded from below."""
-    edge_lat = F.least(F.lit(90.0), F.abs(lat) + F.lit(2 * size))
-    return F.lit(size * KM_PER_DEGREE) * F.cos(F.radians(edge_lat))
+def own_cell(lat: Column, lon: Column, size: float) -> Column:
+    """The grid cell of a position, in bands of ``size`` degrees."""
+    band = F.floor(lat / size)
+    return F.struct(band.alias("band"), _cell_in_band(band, lon, size)[0].alias("at"))
+
+
+def cells_around(lat: Column, lon: Column, size: float) -> Column:
+    """The cells, as an array, that hold every position within ``size`` degrees."""
+    def of_band(step: int) -> Column:
+        band = F.floor(lat / size) + step
+        at, cells = _cell_in_band(band, lon, size)
+        return F.array(*[F.struct(band.alias("band"), F.pmod(at + d, cells).alias("at")) for d in (-1, 0, 1)])
+
+    return F.array_distinct(F.concat(*map(of_band, (-1, 0, 1))))
+
+
+def _located(stations: DataFrame) -> DataFrame:
+    return (stations.where("latitude is not null and longitude is not null")
+            .select("station_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"), "status", "level"))
+
+
+def _nearest(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    distance = haversine_km(F.col(keys[0]), F.col(keys[1]), F.col("s_lat"), F.col("s_lon"))
+    best = F.min(F.struct(distance.alias("distance_km"), "station_id", "status", "level")).alias("b")
+    return pairs.groupBy(*keys).agg(best).select(*keys, "b.station_id", "b.distance_km", "b.status", "b.level")
+
+
+def _positions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.select(*keys).where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()).distinct()
 
 
 def nearest_station(positions: DataFrame, stations: DataFrame, keys: Sequence[str] = ("latitude", "longitude"),
-                    levels: Sequence[float] = NEAREST_LEVELS, classes: Sequence[str] | None = None) -> DataFrame:
+                    levels: Sequence[float] = NEAREST_LEVELS) -> DataFrame:
     """For each distinct position, the nearest station (ties: smaller station_id) and its distance.
 
-    Level by level, a position looks only at stations in its own and the eight
-    surrounding cells; the answer is final when the best distance is within the
-    radius that block is sure to cover, otherwise the position moves to the next,
-    coarser level. Stations with NULL coordinates are ignored.
-    With ``classes``, stations carry an array column ``classes`` naming the classes
-    they belong to, and the search answers every (position, class) pair in the same
-    pass; the output then has a ``class`` column.
-    Output: the key columns plus station_id, distance_km, status, level.
+    Level by level, a position looks only at stations in its own and the adjoining cells.
+    The answer is final when it lies within the reach of these cells; otherwise the
+    position moves on to the next, coarser level. Stations with NULL coordinates are
+    ignored. Output: the key columns plus station_id, distance_km, status, level.
     """
-    lat_c, lon_c = keys
-    kind = classes if classes else ["any"]
-    st = stations.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    st_classes = F.col("classes") if classes else F.array(F.lit("any"))
-    st = st.select("station_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"), "status",
-                   "level", F.explode(st_classes).alias("class"))
-    lat_c, lon_c = keys
-    pending = (positions.select(lat_c, lon_c).filter(F.col(lat_c).isNotNull() & F.col(lon_c).isNotNull()).distinct()
-               .select(lat_c, lon_c, F.explode(F.array(*[F.lit(k) for k in kind])).alias("class")))
-    pending = materialize(pending)
-    resolved = []
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    for i, size in enumerate(levels):
-        last = i == len(levels) - 1
-        cy, cx = _cells(F.col(lat_c), F.col(lon_c), size)
-        probes = pending.select(lat_c, lon_c, "class", F.explode(offsets).alias("o")).select(
-            lat_c, lon_c, "class", (cy + F.col("o.dy")).alias("cy"), (cx + F.col("o.dx")).alias("cx"))
-        scy, scx = _cells(F.col("s_lat"), F.col("s_lon"), size)
-        cells = st.select("*", scy.alias("cy"), scx.alias("cx"))
-        pairs = probes.join(cells, ["class", "cy", "cx"], "inner").withColumn(
-            "d", haversine_km(F.col(lat_c), F.col(lon_c), F.col("s_lat"), F.col("s_lon")))
-        best = pairs.groupBy(lat_c, lon_c, "class").agg(
-            F.min(F.struct("d", "station_id", "status", "level")).alias("b"))
-        best = materialize(best.select(lat_c, lon_c, "class", "b"))
-        if last:
-            done = best
-        else:
-            done = best.filter(F.col("b.d") <= _guaranteed_km(F.col(lat_c), size))
-        resolved.append(done)
-        if last:
+    st, pending, resolved = _located(stations), materialize(_positions(positions, keys)), []
+    for size in levels:
+        probes = pending.withColumn("cell", F.explode(cells_around(F.col(keys[0]), F.col(keys[1]), size)))
+        best = materialize(_nearest(probes.join(st.withColumn("cell", own_cell(F.col("s_lat"), F.col("s_lon"), size)), "cell"), keys))
+        if size == levels[-1]:
+            resolved.append(best)
             break
-        pending = materialize(pending.join(done.select(lat_c, lon_c, "class"), [lat_c, lon_c, "class"], "left_anti"))
+        resolved.append(best.where(F.col("distance_km") <= size * KM_PER_DEGREE))
+        pending = materialize(pending.join(resolved[-1].select(*keys), list(keys), "left_anti"))
         if pending.isEmpty():
             break
     out = resolved[0]
     for r in resolved[1:]:
         out = out.unionByName(r)
-    cols = [lat_c, lon_c] + (["class"] if classes else [])
-    return out.select(*cols, F.col("b.station_id").alias("station_id"), F.col("b.d").alias("distance_km"),
-                      F.col("b.status").alias("status"), F.col("b.level").alias("level"))
+    return out
 
 
-def _probe_offsets(lat, reach_km: float, cell_deg: float):
-    """Cell offsets that cover every position within reach_km of a point at this latitude."""
-    k_lat = int(math.ceil(reach_km / (cell_deg * KM_PER_DEGREE)))
-    k_lon = F.ceil(F.lit(reach_km / (cell_deg * KM_PER_DEGREE))
-                   / F.cos(F.radians(F.least(F.lit(89.0), F.abs(lat) + F.lit(cell_deg * (k_lat + 1)))))).cast("int")
-    dys = F.sequence(F.lit(-k_lat), F.lit(k_lat))
-    dxs = F.sequence(-k_lon, k_lon)
-    return F.flatten(F.transform(dys, lambda dy: F.transform(dxs, lambda dx: F.struct(dy.alias("dy"), dx.alias("dx")))))
+def nearest_within(positions: DataFrame, stations: DataFrame, radius_km: float,
+                   keys: Sequence[str] = ("latitude", "longitude")) -> DataFrame:
+    """Like :func:`nearest_station`, but only for positions with a station at most ``radius_km`` away.
+
+    The few stations are copied to the cells around them, so each position is looked up once.
+    """
+    size = radius_km / KM_PER_DEGREE * (1 + 1e-9)
+    reached = _located(stations).withColumn("cell", F.explode(cells_around(F.col("s_lat"), F.col("s_lon"), size)))
+    placed = _positions(positions, keys).withColumn("cell", own_cell(F.col(keys[0]), F.col(keys[1]), size))
+    return _nearest(placed.join(reached, "cell"), keys).where(F.col("distance_km") <= radius_km)
 
 
 def link_positions(points: DataFrame, reach_km: float) -> DataFrame:
     """Pairs (a, b), a < b, of distinct positions at most reach_km apart.
 
-    Each position is put in one cell and probes the cells that can hold a position
-    within reach; only those candidates are measured.
+    Each position is put in one cell and meets those of the adjoining cells.
     """
-    cell = reach_km / KM_PER_DEGREE
-    cy, cx = _cells(F.col("lat"), F.col("lon"), cell)
+    size = reach_km / KM_PER_DEGREE * (1 + 1e-9)
     home = points.select(F.col("pid").alias("b"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"),
-                         cy.alias("cy"), cx.alias("cx"))
-    probes = points.select("pid", "lat", "lon", cy.alias("y"), cx.alias("x"),
-                           F.explode(_probe_offsets(F.col("lat"), reach_km, cell)).alias("o")).select(
-        F.col("pid").alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
-        (F.col("y") + F.col("o.dy")).alias("cy"), (F.col("x") + F.col("o.dx")).alias("cx"))
-    pairs = probes.join(home, ["cy", "cx"], "inner").filter(F.col("a") < F.col("b"))
-    near = pairs.filter(haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= reach_km)
-    return near.select("a", "b")
+                         own_cell(F.col("lat"), F.col("lon"), size).alias("cell"))
+    probes = points.select(F.col("pid").alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
+                           F.explode(cells_around(F.col("lat"), F.col("lon"), size)).alias("cell"))
+    near = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= reach_km
+    return probes.join(home, "cell").where((F.col("a") < F.col("b")) & near).select("a", "b")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -6,14 +6,15 @@ map side before shuffling and a busy vehicle costs no more than a quiet one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattrail.functions.catalog import CATALOG, ENUM, FLOAT, Catalog
+from wattrail.functions.catalog import CATALOG, ENUM, FLOAT, Catalog, zero_based
 from wattrail.functions.timecols import (in_whole_second_range, resample_bucket, seconds_between, utc_day)
-from wattrail.operators.sequence import DEFAULT_BUCKET_SECONDS, with_neighbour
+from wattrail.operators.sequence import DEFAULT_BUCKET_SECONDS, fill_forward, with_neighbour
 
 STAT_COLUMNS = ("n", "min", "max", "delta", "sum", "mean", "var_pop", "var_samp", "stddev_pop", "stddev_samp")
 
@@ -71,6 +72,22 @@ def resample(samples: DataFrame, width_seconds: int = 60, align: str = "nearest"
             .agg(F.avg("value_num").alias("mean"), F.count(F.lit(1)).alias("n_samples")))
 
 
+def matrix(samples: DataFrame, width_seconds: int = 60, catalog: Catalog = CATALOG) -> DataFrame:
+    """One row per vehicle and bucket with a sample, and one column per catalog signal, named in snake case.
+
+    Float signals hold their mean in the bucket, enum signals the state in force at its end
+    as a zero-based code, which may stem from an earlier bucket.
+    """
+    column = {s.name: re.sub(r"(?<=[a-z])(?=[A-Z])", "_", s.name).lower() for s in catalog.signals}
+    floats, enums = catalog.names(FLOAT), catalog.names(ENUM)
+    of = lambda name, c: F.when(F.col("signal") == name, F.col(c))
+    last = F.struct("event_time", "value_code")
+    cells = samples.groupBy("vehicle_id", resample_bucket(F.col("event_time"), width_seconds).alias("minute")).agg(
+        *[F.avg(of(n, "value_num")).alias(column[n]) for n in floats],
+        *[F.max_by(zero_based(F.col("value_code")), F.when(F.col("signal") == n, last)).alias(column[n]) for n in enums])
+    return fill_forward(cells, ["vehicle_id"], "minute", [column[n] for n in enums])
+
+
 def range_samples(samples: DataFrame, signal: str, vehicle: str | None = None, begin=None, end=None,
                   order: str = "asc", catalog: Catalog = CATALOG) -> DataFrame:
     """Samples of one signal (and one vehicle, when given) in a whole-second range, in time order."""

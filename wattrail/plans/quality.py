@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattrail.functions.catalog import CATALOG, Catalog
@@ -66,6 +66,12 @@ def dedupe_events(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return spark.read.parquet(path)
 
 
+def plausible(time: Column, upper=None) -> Column:
+    """Whether a time lies from 2000-01-01 UTC to the upper bound (default: now)."""
+    upper = upper if upper is not None else datetime.datetime.now(datetime.timezone.utc)
+    return time.between(instant(PLAUSIBLE_FROM), instant(upper))
+
+
 def clock_outliers(spark: SparkSession, root: str, upper=None) -> DataFrame:
     """Rows timed before 2000-01-01 UTC or after the upper bound (default: the job's start time)."""
     upper = upper if upper is not None else datetime.datetime.now(datetime.timezone.utc)

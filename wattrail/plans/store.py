@@ -180,3 +180,7 @@ def approx_sample_interval(spark: SparkSession, root: str) -> DataFrame:
 def signal_gaps(spark: SparkSession, root: str, threshold_seconds: float = 3600) -> DataFrame:
     return stats.signal_gaps(samples_of(spark, root), threshold_seconds)
 
+
+def minute_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Wide table for analysts: per vehicle and minute every float signal's mean and the enum states then in force."""
+    return stats.matrix(samples_of(spark, root))
