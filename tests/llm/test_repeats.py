@@ -66,3 +66,11 @@ def test_words_against_a_count_of_all_windows(spark):
     want = {i: {p for s in range(len(t) - 9) if windows[tuple(t[s:s + 10])] > 1 for p in range(s, s + 10)} for i, t in texts.items()}
     df = spark.createDataFrame([(i, " \n"[i % 2].join(t)) for i, t in texts.items()], "doc_id long, text string")
     assert found(repeats.repeated_spans(df, match=10, gram=3, words=True)) == {i: p for i, p in want.items() if p}
+
+
+def test_documents_without_an_id(spark):
+    text = "".join(chr(97 + (i * i * 7 + i // 3) % 26) for i in range(700))
+    rows = [(None, text), (2**60 + 1, text), (None, None), (3, "short"), (None, "short")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    key = lambda r: (r[0] or 0, r[1])
+    assert sorted(((r["doc_id"], len(r["kept"])) for r in found), key=key) == [(None, 0), (None, 0), (None, 5), (3, 5), (2**60 + 1, 0)]

@@ -37,6 +37,8 @@ BATCHES = 4
 SLICE = 1 << 18
 #: Differing runs of one anchor that one task compares, some 6 MB of text; more are spread over several.
 TOGETHER = 8192
+#: Runs that are cut out or compared at a time, unless one anchor has more.
+AT_ONCE = 2048
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -149,6 +151,24 @@ def _equal_windows(runs: pd.DataFrame, match: int, words: bool = False) -> pd.Da
     return pd.concat([spans.assign(open=False), single.assign(open=True)], ignore_index=True)
 
 
+def _whole_parts(batches: Iterable[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Sorted runs in groups of about ``size``, cut where the anchor or its part changes."""
+    held = None
+    for batch in batches:
+        batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        anchor, part = batch["anchor"].to_numpy(), batch["part"].to_numpy()
+        edges = np.concatenate(([0], np.flatnonzero((anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1])) + 1))
+        at = 0
+        while at < edges[-1]:
+            following = edges[edges > at]
+            end = following[max(0, np.searchsorted(following, at + size, side="right") - 1)]
+            yield batch.iloc[at:end].reset_index(drop=True)
+            at = end
+        held = batch.iloc[at:]  # may go on in the next batch
+    if held is not None:
+        yield held.reset_index(drop=True)
+
+
 def repeated_spans(documents: DataFrame, match: int = MATCH, gram: int = GRAM, batches: int = BATCHES,
                    words: bool = False) -> DataFrame:
     """``doc_id`` and ``spans`` of all bytes covered by a string of ``match`` bytes that starts anywhere else too.
@@ -193,21 +213,17 @@ def repeated_spans(documents: DataFrame, match: int = MATCH, gram: int = GRAM, b
             rows = []
             for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
                 data = items_of(text, words)
-                rows += [{**r, "doc_id": doc_id, "data": data[r["start"]:r["last"] + match].tobytes()}
-                         for r in (x if isinstance(x, dict) else x.asDict() for x in runs)]
-            yield pd.DataFrame(rows)[CUT_COLUMNS]
+                for r in (x if isinstance(x, dict) else x.asDict() for x in runs):
+                    rows.append({**r, "doc_id": doc_id, "data": data[r["start"]:r["last"] + match].tobytes()})
+                    if len(rows) == AT_ONCE:
+                        yield pd.DataFrame(rows)[CUT_COLUMNS]
+                        rows = []
+            if rows:
+                yield pd.DataFrame(rows)[CUT_COLUMNS]
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in batches:
-            batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            # The last anchor of a batch may go on in the next.
-            open_ = (batch["anchor"] == batch["anchor"].iat[-1]) & (batch["part"] == batch["part"].iat[-1])
-            held, ready = batch[open_], batch[~open_]
-            if len(ready):
-                yield _equal_windows(ready.reset_index(drop=True), match, words)
-        if held is not None:
-            yield _equal_windows(held.reset_index(drop=True), match, words)
+        for runs in _whole_parts(batches, AT_ONCE):
+            yield _equal_windows(runs, match, words)
 
     # Rows repeated as a whole would give their runs twice.
     pieces = documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id").mapInPandas(cut, CUT_SCHEMA)
@@ -265,8 +281,12 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False, words:
     A repeated string has ``MATCH`` bytes or more; with ``words``, it has at least so many
     words, whatever their length and the white space between them.
     """
+    # A missing id would turn all ids of its batch into rounded numbers. Texts without one get ids of their own here.
+    made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    documents = documents.withColumns({"__own_id": F.col("doc_id"), "doc_id": F.coalesce("doc_id", made)})
     found = repeated_spans(documents, words, max(1, words // 4), words=True) if words else repeated_spans(documents)
     spans = found.withColumnRenamed("spans", "__spans")
     return (documents.join(spans.hint("shuffle_hash"), "doc_id", "left")
             .withColumn("__cut", without_spans(F.col("text"), F.col("__spans"), whole_characters, bool(words)))
-            .withColumns({"kept": F.col("__cut.kept"), "n_spans": F.col("__cut.n_spans")}).drop("__cut", "__spans"))
+            .withColumns({"kept": F.col("__cut.kept"), "n_spans": F.col("__cut.n_spans")})
+            .withColumn("doc_id", F.col("__own_id")).drop("__cut", "__spans", "__own_id"))
