@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 #: Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+NEVER = 1 << 62
+
 #: Pieces, token pairs and words that a task remembers at a time, each.
 REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 100
@@ -41,7 +45,13 @@ class Vocabulary:
         self.split = regex.compile(pattern).findall
         self._fits: dict[tuple[int, int], bool] = {}
         # Some tokens never come up, as their own bytes are encoded otherwise.
-        self.usable = {token: rank for token, rank in ranks.items() if self.merge(token) == [rank]}
+        merged = {rank: self.merge(token) for token, rank in ranks.items()}
+        self.usable = {self.tokens[rank]: rank for rank, (ids, _) in merged.items() if ids == [rank]}
+        self.halves = {rank: halves for rank, (ids, halves) in merged.items() if halves and ids == [rank]}
+        self.endings = ahocorasick.Automaton()
+        for token, rank in self.usable.items():
+            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.endings.make_automaton()
         self._words: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {}
 
@@ -50,15 +60,16 @@ class Vocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def merge(self, data: bytes) -> list[int]:
-        """BPE by its definition, for strings of two tokens at most: join the lowest-ranked neighbours, again and again."""
-        parts = [data[i:i + 1] for i in range(len(data))]
+    def merge(self, data: bytes) -> tuple[list[int], tuple[int, int] | None]:
+        """BPE by its definition: join the lowest-ranked neighbours, again and again. Also returns the last two joined."""
+        parts, halves = [data[i:i + 1] for i in range(len(data))], None
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks) + 1e9), i) for i, (a, b) in enumerate(pairwise(parts)))
-            if rank > len(self.ranks) + 1e8:
+            rank, at = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(pairwise(parts)))
+            if rank == NEVER:
                 break
+            halves = self.ranks[parts[at]], self.ranks[parts[at + 1]]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return [self.ranks[p] for p in parts], halves
 
     def fits(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left`` in an encoding."""
@@ -66,9 +77,29 @@ class Vocabulary:
         if known is None:
             if len(self._fits) >= REMEMBERED:
                 self._fits.clear()
-            known = self._fits[left, right] = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
+            known = self._fits[left, right] = not self._crosses(left, right)
         return known
 
+    def _crosses(self, left: int, right: int) -> bool:
+        """Whether two tokens' bytes, put together, would be joined across their border.
+
+        Strings are joined in the order of ranks. So this goes back through what has ever met
+        at the border, undoing whichever side was joined later. Two parts would have joined
+        if their rank comes before that of what each of them became part of; at equal ranks
+        the leftmost goes first.
+        """
+        left_end = right_end = NEVER
+        while True:
+            rank = self.ranks.get(self.tokens[left] + self.tokens[right], NEVER)
+            if rank < left_end and rank <= right_end and rank != NEVER:
+                return True
+            if left in self.halves and (left > right or right not in self.halves):
+                left_end, left = left, self.halves[left][1]
+            elif right in self.halves:
+                right_end, right = right, self.halves[right][0]
+            else:
+                return False
+
 
 class PrefixTable:
     """The last token of every prefix of a byte string."""
@@ -82,21 +113,23 @@ class PrefixTable:
         start = len(self.data)
         self.data += more
         self.last += [0] * len(more)
-        for end in range(start + 1, len(self.data) + 1):
-            self.last[end - 1] = self._last(end)
-
-    def _last(self, end: int) -> int:
-        v, data, last = self.vocabulary, self.data, self.last
-        find, fits = v.usable.get, v._fits.get
-        for start in range(max(0, end - v.longest), end):
-            token = find(data[start:end])
-            if token is not None:
-                if not start:
-                    return token
-                known = fits((last[start - 1], token))
-                if known or known is None and v.fits(last[start - 1], token):
-                    return token
-        raise ValueError("the vocabulary lacks a single byte")
+        for _ in self._fill(start):
+            pass
+
+    def _fill(self, start: int) -> Iterator[int]:
+        """Stores the last token of every prefix longer than ``start``, one at a time, and returns their lengths."""
+        v, last = self.vocabulary, self.last
+        known, fits = v._fits.get, v.fits
+        begin, done = max(0, start - v.longest), start
+        # The automaton gives all tokens that end at a byte, one byte after another.
+        for end, (token, length) in v.endings.iter(self.data[begin:].decode("latin-1")):
+            end += begin + 1
+            if end > done:
+                before = end - length
+                fit = not before or known((last[before - 1], token))
+                if fit or fit is None and fits(last[before - 1], token):
+                    last[end - 1], done = token, end
+                    yield end
 
     def edit(self, start: int, end: int, new: bytes) -> int:
         """Replaces data[start:end]; returns how many prefixes were worked out anew.
@@ -108,10 +141,8 @@ class PrefixTable:
         self.data = self.data[:start] + new + self.data[end:]
         self.last = old[:start] + [0] * len(new) + old[end:]
         same = 0
-        for at in range(start + 1, len(self.data) + 1):
-            token = self._last(at)
-            same = same + 1 if at > start + len(new) and old[at - shift - 1] == token else 0
-            self.last[at - 1] = token
+        for at in self._fill(start):
+            same = same + 1 if at > start + len(new) and old[at - shift - 1] == self.last[at - 1] else 0
             if same >= self.vocabulary.longest:
                 return at - start
         return len(self.data) - start
