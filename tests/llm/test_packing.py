@@ -55,7 +55,7 @@ def test_real_documents(spark):
 
 def test_odd_documents(spark):
     rows = [(1, None, "a", 0), (2, "", None, 0), (3, "x y\tz\u00a0w\x1cq É 's <|endoftext|> " * 300, "b", 0), (4, "same", "a", 0), (5, "same", "a", 0),
-            (6, "one " * 40, "", 0)]
+            (2**60 + 1, "one " * 40, "", 0), (None, "No id: Éa·b ʼn ½ ǅ ſ İ", "b", 0)]
     df = spark.createDataFrame(rows, SCHEMA)
     check(packing.pack(df, PATH, length=64, quantum=16), {r[0]: r[1] for r in rows}, 64)
     assert packing.pack(df.limit(0), PATH).count() == 0

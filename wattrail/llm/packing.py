@@ -11,7 +11,9 @@ partitions without anything being passed along.
 
 from __future__ import annotations
 
+import json
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -19,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,33 +38,71 @@ REMEMBERED = 1_000_000
 ENCODE_ROWS = 256
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(name: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+#: Characters that neither normalisation nor white space can change but for their case: visible ASCII and Latin letters.
+_PLAIN = regex.compile("[!-~\u00c0-\u024f]*")
+#: Byte-level vocabularies write visible bytes as the character of that number, and all others as those from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in set(_VISIBLE))}
 
 
-def encode_words(texts: list[str], tokenizer: Tokenizer, known: dict[str, bytes]) -> list[bytes]:
-    """Ids of whole texts as little-endian 32-bit numbers, without special tokens.
+class WordEncoder:
+    """Token ids of words, for tokenizers that drop white space and never join what it separates.
 
-    Only for tokenizers that drop white space and never join what it separates: then
-    words can be encoded one by one, and each only once.
+    Each word is encoded once and remembered. A tokenizer that lower-cases, splits by a
+    pattern and then works on bytes spends most of its time on the first two, word by word.
+    For plain words these are done here, so that only pieces not seen before reach its model.
     """
-    split = [t.replace("\n", " ").split(" ") for t in texts]
-    if len(known) > REMEMBERED:
-        known.clear()
-    if new := list({w for words in split for w in words if w not in known}):
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        config = json.loads(Path(path).read_text())
+        kinds = lambda part, steps: [s["type"] for s in (config[part] or {}).get(steps, ())]
+        self.split = None
+        if (kinds("normalizer", "normalizers"), kinds("pre_tokenizer", "pretokenizers")) == (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]):
+            split, letters = config["pre_tokenizer"]["pretokenizers"]
+            if split["behavior"] == "Removed" and split["invert"] and not letters["add_prefix_space"] and not letters["use_regex"]:
+                self.split = regex.compile(split["pattern"]["Regex"]).findall
+
+    def _plain(self, word: str) -> bytes:
+        ids = []
+        for piece in self.split(word.lower()):
+            known = self.pieces.get(piece)
+            if known is None:
+                letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_LETTERS)
+                known = self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+            ids.append(known)
+        return ids[0] if len(ids) == 1 else b"".join(ids)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts as little-endian 32-bit numbers, without special tokens."""
+        split, known = [t.replace("\n", " ").split(" ") for t in texts], self.words
+        for memory in (known, self.pieces):
+            if len(memory) > REMEMBERED:
+                memory.clear()
+        others = []
+        for word in {w for words in split for w in words if w not in known}:
+            if self.split and (word.isascii() and word.isprintable() or _PLAIN.fullmatch(word)):
+                known[word] = self._plain(word)
+            else:
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[word] = np.array(found.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=2)
+def _encoder(name: str) -> WordEncoder:
+    return WordEncoder(SparkFiles.get(name))
 
 
 def tokenise(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Tokenises whole texts and keeps them in the shared folder.
 
     Returns ``doc_id, source, part, first, n, ids``: the ids end with ``end_id``;
-    ``part`` numbers the task and ``first`` counts the tokens of the same source that the
+    ``doc_id`` is text, as pandas would round large numbers beside nulls. ``part`` numbers the task and ``first`` counts the tokens of the same source that the
     task wrote before. Null texts count as empty and null sources as one source.
     """
     spark = documents.sparkSession
@@ -70,12 +111,12 @@ def tokenise(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, known = _tokenizer(name)
+        encoder = _encoder(name)
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for at in range(0, len(batch), ENCODE_ROWS):
                 rows = batch.iloc[at:at + ENCODE_ROWS]
-                ids = [i + end for i in encode_words(rows["text"].tolist(), own, known)]
+                ids = [i + end for i in encoder.encode(rows["text"].tolist())]
                 first = []
                 for source, i in zip(rows["source"], ids, strict=True):
                     first.append(seen[source])
@@ -84,8 +125,8 @@ def tokenise(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                                     "first": first, "n": [len(i) // 4 for i in ids], "ids": ids})
 
     path = f"{storage_dir(spark)}/tokens-{uuid.uuid4().hex}"
-    (documents.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("text", F.lit("")).alias("text"))
-     .mapInPandas(encode, "doc_id long, source string, part int, first long, n long, ids binary")
+    (documents.select(F.col("doc_id").cast("string"), F.coalesce("source", F.lit("")).alias("source"), F.coalesce("text", F.lit("")).alias("text"))
+     .mapInPandas(encode, "doc_id string, source string, part int, first long, n long, ids binary")
      .write.option("compression", "zstd").parquet(path))
     return spark.read.parquet(path)
 
@@ -139,6 +180,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int = 1, length: int = LE
     sequence holds each source's share of all tokens to within about a quantum. An empty
     document still has its end token; an empty table gives no rows.
     """
+    spark = documents.sparkSession
     tokens = tokenise(documents, tokenizer, end_id)
     sums = tokens.groupBy("source", "part").agg(F.sum("n").alias("n"))
     by_source = [r["source"] for r in sums.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(QUEUES).collect()]
@@ -146,6 +188,10 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int = 1, length: int = LE
     before = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
     starts = (sums.withColumn("queue", own.cast("int"))
               .withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    # As a table its size is known, so Spark sends it to the tokens while it is small, not the tokens to it.
+    path = f"{storage_dir(spark)}/starts-{uuid.uuid4().hex}"
+    starts.write.parquet(path)
+    starts = spark.read.parquet(path)
     totals = np.zeros(len(by_source) + 1, np.int64)
     for r in starts.groupBy("queue").agg(F.sum("n").alias("n")).collect():
         totals[r["queue"]] = r["n"]
@@ -162,8 +208,8 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int = 1, length: int = LE
 
     return (tokens.join(starts.select("source", "part", "queue", "base"), ["source", "part"])
             .select("doc_id", "source", "queue", (F.col("base") + F.col("first")).alias("at"), "n", "ids")
-            .mapInPandas(lay_out, PIECE_SCHEMA))
+            .mapInPandas(lay_out, PIECE_SCHEMA).withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
-PIECE_SCHEMA = "doc_id long, source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+PIECE_SCHEMA = "doc_id string, source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 COLUMNS = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
