@@ -147,7 +147,7 @@ def speed_quantiles(samples: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("q")[2].alias("p99"))
 
 
-def daily_vehicles(events: DataFrame, rsd: float = 0.02) -> DataFrame:
+def daily_vehicles(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct vehicles per UTC day (HyperLogLog++), with the exact row count."""
     return (events.groupBy(utc_day(F.col("event_time")).alias("day"))
             .agg(F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("n_vehicles_est"),
