@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import at
 from wattrail.operators.typed import typed_samples
-from wattrail.plans.reports import stops, trips
+from wattrail.functions.catalog import CATALOG
+from wattrail.plans.reports import TRIP_SIGNALS, stops, stops_report, trips, trips_report
+from wattrail.plans.store import write_typed_samples
 
 
 def by_vehicle(df):
@@ -48,3 +52,18 @@ def test_golden_stops(golden_events):
     assert b["charged"] is False and b["highest_charge_level"] == 0
     assert b["charge_completed"] is False and b["charge_fault"] is True
     assert b["latitude"] is None and b["lat_long"] is None
+
+
+def test_reports_from_stored_samples_read_only_their_signals(spark, golden_events, tmp_path):
+    samples_dir, _ = write_typed_samples(golden_events, f"{tmp_path}/store")
+    stored = spark.read.parquet(samples_dir)
+    plan = CATALOG.select_signals(stored, TRIP_SIGNALS)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[signal#\d+ IN ", plan)
+
+    report = trips_report(spark, "unused", f"{tmp_path}/reports", "202501010000", samples_dir)
+    assert (tmp_path / "reports" / "Report_202501010000" / "trips").is_dir()
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(report) == rows(trips(typed_samples(golden_events)))
+    stops_report(spark, "unused", f"{tmp_path}/reports", "202501010000", samples_dir)
+    again = stops_report(spark, "unused", f"{tmp_path}/reports", "202501010000", samples_dir)
+    assert rows(again) == rows(stops(typed_samples(golden_events))), "a report with the same label is replaced"

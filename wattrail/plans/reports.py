@@ -192,23 +192,27 @@ def write_report(df: DataFrame, reports_dir: str, label: str, table: str) -> str
 
 
 def _report_job(spark: SparkSession, root: str, build, table: str, reports_dir: str | None,
-                label: str | None) -> DataFrame:
-    samples = typed_samples(read_events(spark, root))
+                label: str | None, samples_dir: str | None) -> DataFrame:
+    """Without a folder of stored samples, the event store is typed on the way."""
+    samples = spark.read.parquet(samples_dir) if samples_dir else typed_samples(read_events(spark, root))
     reports_dir = reports_dir or output_dir(spark, root, "reports")
     path = write_report(build(samples), reports_dir, label or report_label(), table)
     return spark.read.parquet(path)
 
 
 def trips_report(spark: SparkSession, root: str, reports_dir: str | None = None,
-                 label: str | None = None) -> DataFrame:
-    """Whole trip report job: type the event store, build trips fleet-wide, write them, return the table."""
-    return _report_job(spark, root, trips, "trips", reports_dir, label)
+                 label: str | None = None, samples_dir: str | None = None) -> DataFrame:
+    """Whole trip report job: build trips fleet-wide, write them, return the table.
+
+    ``samples_dir`` holds typed samples partitioned by signal, of which only the report's signals are read.
+    """
+    return _report_job(spark, root, trips, "trips", reports_dir, label, samples_dir)
 
 
 def stops_report(spark: SparkSession, root: str, reports_dir: str | None = None,
-                 label: str | None = None) -> DataFrame:
-    """Whole stop report job: type the event store, build stops fleet-wide, write them, return the table."""
-    return _report_job(spark, root, stops, "stops", reports_dir, label)
+                 label: str | None = None, samples_dir: str | None = None) -> DataFrame:
+    """Whole stop report job: build stops fleet-wide, write them, return the table; see :func:`trips_report`."""
+    return _report_job(spark, root, stops, "stops", reports_dir, label, samples_dir)
 
 
 def trip_basics(spark: SparkSession, root: str) -> DataFrame:
