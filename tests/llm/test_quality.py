@@ -31,3 +31,12 @@ def test_rules(spark):
     df = spark.createDataFrame([(1, 0.5), (2, 0.5), (9, 0.5), (2, 0.9)], "a int, b double")
     assert df.where(passes((Rule("a", 2, 5), Rule("b", high=0.5)))).count() == 1
     assert df.where(passes(())).count() == 4
+
+
+def test_texts_without_a_stop_word_list(spark):
+    russian = " ".join(f"слово{i}" for i in range(40))
+    df = spark.createDataFrame([(1, russian, "ru"), (2, russian, None), (3, russian, "en"), (4, "of " * 3 + russian, "en-GB"), (5, "a b", "ru"), (6, None, "ru")],
+                               "id int, text string, lang string")
+    kept = measure_texts(df, lang="lang").where(passes()).select("id").collect()
+    assert {r["id"] for r in kept} == {1, 4}
+    assert measure_texts(df).where(passes()).count() == 1

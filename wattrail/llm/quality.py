@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 WINDOW = 8
 
-#: Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "a an and are as at be by for from has he in is it its of on or that the this to was were will with "
-    "au aux avec ce ces dans de des du elle en est et il la le les mais ne ou par pas pour que qui sur un une "
-    "als auch auf das dem den der des die ein eine für ich im in ist mit nicht sich sie und von war wie zu zum "
-    "al como con de del el en es la las lo los no para por que se su un una y"
-).split()
+#: Frequent function words by language.
+STOP_WORDS = {
+    "en": "a an and are as at be by for from has he in is it its of on or that the this to was were will with",
+    "fr": "au aux avec ce ces dans de des du elle en est et il la le les mais ne ou par pas pour que qui sur un une",
+    "de": "als auch auf das dem den der des die ein eine für ich im in ist mit nicht sich sie und von war wie zu zum",
+    "es": "al como con de del el en es la las lo los no para por que se su un una y",
+}
 
 
 class Rule(NamedTuple):
-    """A text passes if ``low <= measure <= high``; None leaves a side open."""
+    """A text passes if ``low <= measure <= high``; None leaves a side open. A text without the measure passes."""
 
     measure: str
     low: float | None = None
@@ -39,17 +39,24 @@ RULES = (
 )
 
 
-def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
+def measure_texts(df: DataFrame, text: str = "text", lang: str | None = None) -> DataFrame:
     """Adds the counts of each whole text and the ratios that rules refer to.
 
     Words are runs of anything but space, tab, line breaks, vertical tab and form feed.
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters of
     ``#*$%&|<>``), ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an
     earlier one), ``n_repeat_words`` (words within 8-word windows that the text holds
-    twice or more), ``n_same_words`` (equal to the word before) and ``n_stop_words``. A null text counts as empty: every count is 0,
+    twice or more), ``n_same_words`` (equal to the word before) and ``n_stop_words``. A
+    null text counts as empty: every count is 0,
     and so is every ratio. Columns of these names are replaced.
+
+    ``lang`` names a column of language codes, if there is one. Texts in a language
+    without a list of stop words then have null for ``stop_word_ratio``. Those whose
+    language is null are measured by the words of all lists, like the rest.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
+    every_list = sorted(set(" ".join(STOP_WORDS.values()).split()))
+    listed = F.coalesce(F.get(F.split(F.lower(lang), "[-_]"), 0).isin(list(STOP_WORDS)), F.lit(True)) if lang else F.lit(True)
     words, windows, pairs = F.col("__words"), F.col("__windows"), F.col("__pairs")
     df = df.withColumn("__words", F.array_remove(F.split(whole, f"[{SPACE}]+"), ""))
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
@@ -77,7 +84,7 @@ def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
         "n_same_words": F.size(F.filter(words, lambda w, i: F.coalesce(w == F.get(words, i - 1), F.lit(False)))).cast("long"),
-        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long"),
+        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(every_list))).cast("long"),
     }).drop("__words", "__lines", "__windows", "__pairs")
     ratio = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return df.withColumns({
@@ -85,7 +92,7 @@ def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
         "mean_word_chars": ratio("word_chars", "n_words"),
         "same_word_ratio": ratio("n_same_words", "n_words"),
         "symbol_ratio": ratio("n_symbols", "word_chars"),
-        "stop_word_ratio": ratio("n_stop_words", "n_words"),
+        "stop_word_ratio": F.when(listed, ratio("n_stop_words", "n_words")),
         "dup_line_ratio": ratio("n_dup_lines", "n_lines"),
     })
 
@@ -95,7 +102,7 @@ def passes(rules: tuple[Rule, ...] = RULES) -> Column:
     out = F.lit(True)
     for rule in rules:
         if rule.low is not None:
-            out = out & (F.col(rule.measure) >= rule.low)
+            out = out & F.coalesce(F.col(rule.measure) >= rule.low, F.lit(True))
         if rule.high is not None:
-            out = out & (F.col(rule.measure) <= rule.high)
+            out = out & F.coalesce(F.col(rule.measure) <= rule.high, F.lit(True))
     return out

@@ -79,7 +79,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures every document and says which fail the two base rules and which pass all rules."""
-    measured = quality.measure_texts(read_table(spark, folder, "documents").select("doc_id", "text"))
+    measured = quality.measure_texts(read_table(spark, folder, "documents").select("doc_id", "text", "lang"), lang="lang")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
