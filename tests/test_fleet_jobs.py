@@ -11,7 +11,7 @@ import pytest
 
 from conftest import data_dir
 from wattrail.operators.typed import typed_samples
-from wattrail.plans import energy, fleet, procurement, store, utilisation
+from wattrail.plans import energy, fleet, procurement, spatial, store, utilisation
 from wattrail.plans.reports import stops, trips
 from wattrail.sources.tables import read_events, read_table
 
@@ -188,3 +188,38 @@ def test_station_load(spark, root, table):
             want[station, month] = {"n_stops": len(here), "n_vehicles": here["vehicle_id"].nunique(), "peak_vehicles": busiest(here),
                                     "ports": ports, "crowded": busiest(here) > ports}
     check(utilisation.station_load(spark, root, radius_km=3), want, ["station_id", "month"])
+
+
+def test_battery_health(spark, root, samples, table):
+    s = samples[samples["event_time"].between("2000-01-01", "2026-01-01")]
+    of = lambda signal: s[s["signal"] == signal][["vehicle_id", "event_time", "value_num"]].sort_values(["event_time", "value_num"])
+    ranges, charge = of("ElectricRange"), of("BatterySOC")
+    pairs = pd.merge_asof(ranges[ranges["value_num"] >= 0], charge[(charge["value_num"] > 0) & (charge["value_num"] <= 100)],
+                          on="event_time", by="vehicle_id", tolerance=pd.Timedelta(seconds=300), suffixes=("", "_charge")).dropna()
+    pairs["full"] = pairs["value_num"] / pairs["value_num_charge"] * 100
+    pairs["month"] = pairs["event_time"].dt.date.map(lambda d: d.replace(day=1))
+    pairs = pairs.merge(table("fleet_vehicles")[["vehicle_id", "model_id"]], how="left")
+    typical = pairs.groupby("model_id")["full"].median()
+    want = {}
+    for (vehicle, month), rows in pairs.groupby(["vehicle_id", "month"]):
+        model = typical.get(rows["model_id"].iloc[0], math.nan)
+        want[vehicle, month] = {"n_pairs": len(rows), "full_range": rows["full"].median(), "model_full_range": model,
+                                "health": rows["full"].median() / model if model else math.nan}
+    check(fleet.battery_health(spark, root), want, ["vehicle_id", "month"])
+
+
+def test_charging_needs(spark, root, table):
+    models = table("vehicle_models")
+    with_plug = set(models.loc[models["vehicle_type"].isin(["PHEV", "BEV"]), "model_id"])
+    vehicles = table("fleet_vehicles")
+    vehicles = set(vehicles.loc[vehicles["model_id"].isin(with_plug), "vehicle_id"])
+    keys = ["vehicle_id", "start_time"]
+    rows = spatial.destination_clusters(spark, root).toPandas().merge(spatial.missed_charging(spark, root).toPandas(), on=keys)
+    rows = rows[rows["vehicle_id"].isin(vehicles)]
+    names = {"n_charged": "charged", "n_missed": "missed_opportunity", "n_repair": "infrastructure_fault", "n_build": "impossible"}
+    want = {(place,): {"n_stops": len(r), "n_vehicles": r["vehicle_id"].nunique(), **{n: int((r["outcome"] == o).sum()) for n, o in names.items()}}
+            for place, r in rows.groupby("destination_id")}
+    order = sorted(want, key=lambda k: (-want[k]["n_repair"] - want[k]["n_build"], k))
+    for priority, key in enumerate(order, 1):
+        want[key]["priority"] = priority
+    check(spatial.charging_needs(spark, root), want, ["destination_id"])

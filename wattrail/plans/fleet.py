@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattrail.functions.catalog import CATALOG, ENGINE, FLOAT, IGNITION_RUN
-from wattrail.functions.timecols import utc_day
+from wattrail.functions.timecols import seconds_between, utc_day
 from wattrail.operators.intervals import ignition_intervals
+from wattrail.operators.medians import exact_medians
 from wattrail.operators.sequence import as_of, with_neighbour
+from wattrail.plans.quality import plausible
 from wattrail.plans.reports import bucket_measures, matched_samples, stops, trips, trips_and_stops
 from wattrail.plans.store import samples_of
 from wattrail.session import materialize
@@ -170,3 +172,26 @@ def electric_fuel_miles(spark: SparkSession, root: str) -> DataFrame:
     return j.select("vehicle_id", e.alias("electric_distance"), f.alias("fuel_distance"),
                     F.coalesce(F.col("unknown_distance"), F.lit(0.0)).alias("unknown_distance"),
                     F.when(e + f > 0, e / (e + f)).alias("electric_share"))
+
+
+def battery_health(spark: SparkSession, root: str, max_age_seconds: float = 300) -> DataFrame:
+    """Per vehicle and month: its median electric range on a full charge, against that of all vehicles of its model.
+
+    Each logged range is scaled up by the charge last logged before it, unless that is too old.
+    """
+    samples = samples_of(spark, root).where(plausible(F.col("event_time")))
+    number = F.col("value_num")
+    ranges = CATALOG.select_signals(samples, ["ElectricRange"]).where(number >= 0).select("vehicle_id", "event_time", number.alias("range"))
+    charge = CATALOG.select_signals(samples, ["BatterySOC"]).where((number > 0) & (number <= 100)).select(
+        "vehicle_id", F.col("event_time").alias("charge_time"), number.alias("charge"))
+    models = read_table(spark, root, "fleet_vehicles").select("vehicle_id", "model_id")
+    paired = as_of(ranges, charge, ["vehicle_id"], "event_time", "charge_time", ["charge"], ["charge_time", "charge"], prefix="last_")
+    full = materialize(paired.where(seconds_between(F.col("last_charge_time"), F.col("event_time")) <= max_age_seconds)
+                       .join(models, "vehicle_id", "left")
+                       .select("vehicle_id", "model_id", F.trunc(utc_day(F.col("event_time")), "month").alias("month"),
+                               (F.col("range") / F.col("last_charge") * 100).alias("full_range")))
+    keys = ["vehicle_id", "month"]
+    typical = exact_medians(full.where("model_id is not null"), ["model_id"], ["full_range"]).withColumnRenamed("full_range", "model_full_range")
+    return (full.groupBy(*keys, "model_id").agg(F.count("*").alias("n_pairs")).join(exact_medians(full, keys, ["full_range"]), keys)
+            .join(typical, "model_id", "left")
+            .select(*keys, "n_pairs", "full_range", "model_full_range", F.try_divide("full_range", "model_full_range").alias("health")))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattrail.functions.catalog import CATALOG, Catalog
+from wattrail.functions.text import INTEGER_PATTERN, finite_number, strip_space
 from wattrail.functions.timecols import instant, seconds_between, utc_day
 from wattrail.session import output_dir
 from wattrail.sources.tables import EVENT_COLUMNS, read_events, read_table
@@ -25,6 +26,33 @@ def wire_name_inventory(spark: SparkSession, root: str, catalog: Catalog = CATAL
     return g.withColumn("in_catalog", F.col("wire_name").isin(catalog.wire_names()))
 
 
+def signal_candidates(spark: SparkSession, root: str, catalog: Catalog = CATALOG) -> DataFrame:
+    """For each wire name that the catalog lacks: its vehicles and values, and the type of signal that would fit it.
+
+    A type fits if 95% of the values do; the strictest one is named. Enum labels are the
+    texts without white space that make up 1% of the values each, so there are at most 100.
+    """
+    events = read_events(spark, root).where(~F.col("signal").isin(catalog.wire_names()))
+    text, number = F.col("value"), finite_number(F.col("value"))
+    # Every distinct value is looked at once, however often it was logged.
+    values = events.where("value is not null").groupBy("signal", "value").agg(F.count("*").alias("n"))
+    totals = values.groupBy("signal").agg(F.sum("n").alias("n_values"))
+    is_label = (100 * F.col("n") >= F.col("n_values")) & (text != "") & ~text.rlike(r"\s")
+    fits = {"BooleanTable": text.isin("true", "false"), "IntegerTable": strip_space(text).rlike(INTEGER_PATTERN),
+            "FloatTable": number.isNotNull(), "EnumTable": is_label}
+    share = {kind: F.coalesce(F.sum(F.when(fit, F.col("n"))), F.lit(0)) for kind, fit in fits.items()}
+    span = lambda pick, kind: pick(F.when(fits[kind], number))
+    judged = values.join(totals, "signal").groupBy("signal", "n_values").agg(
+        F.coalesce(*(F.when(100 * n >= 95 * F.col("n_values"), F.lit(kind)) for kind, n in share.items()), F.lit("StringTable")).alias("table_type"),
+        F.array_sort(F.collect_list(F.when(is_label, text))).alias("labels"),
+        *(span(pick, kind).alias(f"{name}_{kind}") for kind in ("IntegerTable", "FloatTable") for name, pick in (("min", F.min), ("max", F.max))))
+    bound = lambda name: F.coalesce(*(F.when(F.col("table_type") == kind, F.col(f"{name}_{kind}")) for kind in ("IntegerTable", "FloatTable")))
+    return (events.groupBy("signal").agg(F.count_distinct("vehicle_id").alias("n_vehicles")).join(judged, "signal", "left")
+            .select(F.col("signal").alias("wire_name"), "n_vehicles", F.coalesce("n_values", F.lit(0)).alias("n_values"), "table_type",
+                    F.when(F.col("table_type") == "EnumTable", F.col("labels")).alias("labels"),
+                    bound("min").alias("min_value"), bound("max").alias("max_value")))
+
+
 def vehicle_activity_span(spark: SparkSession, root: str) -> DataFrame:
     """Per vehicle: rows, distinct wire names and files, first and last event time."""
     e = read_events(spark, root)
