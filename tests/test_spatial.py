@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import random
 
-from wattrail.operators.spatial import connected_components, link_positions, nearest_station, nearest_within
+from wattrail.operators import spatial
+from wattrail.operators.spatial import connected_components, link_positions, nearest_station, nearest_within, position_groups
 
 
 def _hav(a, b, c, d):
@@ -68,3 +69,32 @@ def test_components_of_a_chain_a_star_and_single_nodes(spark):
     nodes = spark.createDataFrame([(i,) for i in [*range(10, 41), *range(50, 61), 70]], "pid long")
     labels = {r["node"]: r["label"] for r in connected_components(nodes, spark.createDataFrame(edges, "a long, b long")).collect()}
     assert labels == {**{i: 10 for i in range(10, 41)}, **{i: 50 for i in range(50, 61)}, 70: 70}
+
+
+def test_groups_of_busy_places_form_few_links(spark, monkeypatch):
+    """Dense places, gaps just within and beyond reach, the poles and the 180th meridian."""
+    rnd, links = random.Random(11), []
+    spot = lambda lat, lon, r: (lat + rnd.uniform(-r, r), lon + rnd.uniform(-r, r))
+    places = [spot(40.0, -105.0, 0.0001) for _ in range(300)] + [spot(40.0, -105.0 + 0.0014, 0.00012) for _ in range(300)]
+    places += [spot(40.1, -105.0, 0.004) for _ in range(120)] + [(40.2 + i * 0.00089, -105.0) for i in range(12)] + [(40.3 + i * 0.00091, -105.0) for i in range(12)]
+    places += far_places(rnd, 200) + [(10.0, 180.0), (10.0003, -179.9997), (10.0002, 179.9997), (90.0, 5.0), (89.9995, 100.0), (89.9995, -80.0)]
+    places = sorted(set(places))
+    parent = list(range(len(places)))
+    for i, a in enumerate(places):
+        for j in range(i):
+            if abs(a[0] - places[j][0]) < 0.001 and parent[i] != parent[j] and _hav(*a, *places[j]) <= 0.1:
+                low, high = sorted((parent[i], parent[j]))
+                parent = [low if p == high else p for p in parent]
+
+    def count(nodes, edges):
+        links.append(edges.count())
+        return connected_components(nodes, edges)
+
+    monkeypatch.setattr(spatial, "connected_components", count)
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "pid long, lat double, lon double")
+    found = {r["pid"]: r["label"] for r in position_groups(df, 0.1).collect()}
+    first = {}
+    for i in sorted(found):
+        first.setdefault(found[i], i)
+    assert [first[found[i]] for i in range(len(places))] == parent
+    assert sum(links) < len(places)
