@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import random
 import statistics
 
@@ -13,6 +14,7 @@ from wattrail.operators import medians
 from wattrail.operators.overlap import peak_overlap
 from wattrail.operators.prices import with_price
 from wattrail.operators.sequence import fill_forward
+from wattrail.plans import quality
 
 
 def test_peak_overlap(spark):
@@ -59,3 +61,14 @@ def test_fill_forward(spark):
         for _, t, *values in (r for r in rows if r[0] == k):
             last = [v if v is not None else old for v, old in zip(values, last)]
             assert found[k, at(t)] == tuple(last)
+
+
+EVENTS = "vehicle_id string, event_time timestamp, signal string, value string, source_file string"
+
+
+def test_copies_are_grouped_in_even_parts(spark):
+    time = datetime.datetime(2025, 2, 3)
+    events = spark.createDataFrame([("A", time, "speed", None, "f")] * 3 + [("A", time, "speed", "1", "f")], EVENTS)
+    found = quality._copies(events)
+    assert sorted((r["value"] or "", r["n_copies"]) for r in found.collect()) == [("", 3), ("1", 1)]
+    assert "RebalancePartitions" in found._jdf.queryExecution().optimizedPlan().toString()

@@ -70,8 +70,13 @@ def daily_signal_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _copies(events: DataFrame) -> DataFrame:
-    """Distinct rows with their number of copies; NULLs compare equal, as grouping does."""
-    return events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    """Distinct rows with their number of copies; NULLs compare equal, as grouping does.
+
+    A file of compressed events holds far more rows than a task can group in memory, so
+    the rows are first dealt out in even parts.
+    """
+    dealt = events.withColumn("__part", F.xxhash64(*EVENT_COLUMNS)).hint("rebalance", "__part")
+    return dealt.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def duplicate_events(spark: SparkSession, root: str) -> DataFrame:
