@@ -43,3 +43,12 @@ def test_times_between_and_numerals(spark):
     assert tuple(row) == (119, 119.75, pytest.approx(-119.75 / 60))
     texts = spark.createDataFrame([(" 42 ",), ("-7",), ("3.7",), ("",), ("1e3",), (None,)], "t string")
     assert [r[0] for r in texts.select(integer_numeral(F.col("t"))).collect()] == [42, -7, None, None, None, None]
+
+
+def test_matrix_deals_samples_out_before_it_groups_them(samples, monkeypatch):
+    plans, keep = [], stats.materialize
+    monkeypatch.setattr(stats, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df))
+    assert stats.matrix(samples).count() == samples.select("vehicle_id", stats.resample_bucket(F.col("event_time"), 60)).distinct().count()
+    lines = plans[0].splitlines()
+    first = lambda name: next(i for i, line in enumerate(lines) if name in line)
+    assert first("Aggregate") < first("RebalancePartitions")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wattrail.functions.catalog import CATALOG, ENUM, FLOAT, Catalog, zero_based
 from wattrail.functions.timecols import (in_whole_second_range, resample_bucket, seconds_between, utc_day)
 from wattrail.operators.sequence import DEFAULT_BUCKET_SECONDS, fill_forward, with_neighbour
+from wattrail.session import materialize
 
 STAT_COLUMNS = ("n", "min", "max", "delta", "sum", "mean", "var_pop", "var_samp", "stddev_pop", "stddev_samp")
 
@@ -77,14 +78,19 @@ def matrix(samples: DataFrame, width_seconds: int = 60, catalog: Catalog = CATAL
 
     Float signals hold their mean in the bucket, enum signals the state in force at its end
     as a zero-based code, which may stem from an earlier bucket.
+
+    A file of compressed events holds far more samples than a task can sort in memory, so
+    they are first dealt out in even parts.
     """
     column = {s.name: re.sub(r"(?<=[a-z])(?=[A-Z])", "_", s.name).lower() for s in catalog.signals}
     floats, enums = catalog.names(FLOAT), catalog.names(ENUM)
     of = lambda name, c: F.when(F.col("signal") == name, F.col(c))
     last = F.struct("event_time", "value_code")
-    cells = samples.groupBy("vehicle_id", resample_bucket(F.col("event_time"), width_seconds).alias("minute")).agg(
+    placed = samples.withColumn("minute", resample_bucket(F.col("event_time"), width_seconds))
+    dealt = placed.withColumn("__part", F.xxhash64("vehicle_id", "minute")).hint("rebalance", "__part")
+    cells = materialize(dealt.groupBy("vehicle_id", "minute").agg(
         *[F.avg(of(n, "value_num")).alias(column[n]) for n in floats],
-        *[F.max_by(zero_based(F.col("value_code")), F.when(F.col("signal") == n, last)).alias(column[n]) for n in enums])
+        *[F.max_by(zero_based(F.col("value_code")), F.when(F.col("signal") == n, last)).alias(column[n]) for n in enums]))
     return fill_forward(cells, ["vehicle_id"], "minute", [column[n] for n in enums])
 
 
