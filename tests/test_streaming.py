@@ -56,3 +56,13 @@ def test_incremental_ingest_adds_files_that_arrive_later(spark):
             table.where(part).write.mode("append").parquet(f"{root}/{name}.parquet")
         counts.append(ingest_incremental(spark, root, root + "/out").count())
     assert 0 < counts[0] < counts[1] == counts[2] == logs.typed_lines(logs.scan_lines(files, lines)).count()
+
+
+def test_typed_stream_brings_each_signal_together(spark, golden_events):
+    """Four arriving files that all hold the same signals end in one file for each signal and date."""
+    root = tempfile.mkdtemp(prefix="stream-dealt-")
+    golden_events.repartition(4).write.parquet(f"{root}/signal_events.parquet")
+    typed = jobs.stream_typed_samples(spark, root, root + "/typed")
+    assert typed.count() == typed_samples(golden_events).count()
+    files = [f.rsplit("/", 1)[0] for f in typed.inputFiles()]
+    assert len(files) == len(set(files))

@@ -75,7 +75,11 @@ def read_current_groups(spark: SparkSession, table: str, group: Sequence[str], c
 
 def stream_typed_samples(spark: SparkSession, root: str, out_dir: str | None = None,
                          catalog: Catalog = CATALOG) -> DataFrame:
-    """Append typed samples as events arrive, with rejects set aside; restartable without loss or repeats."""
+    """Append typed samples as events arrive, with rejects set aside; restartable without loss or repeats.
+
+    Writing by signal and date sorts every task's rows, so these are first dealt out in
+    parts that don't grow with the files.
+    """
     out = out_dir or output_dir(spark, root, "stream_typed_samples")
     classified = classify_events(table_stream(spark, root), catalog)
     good = classified.filter(F.col("reason").isNull()).select(
@@ -83,7 +87,7 @@ def stream_typed_samples(spark: SparkSession, root: str, out_dir: str | None = N
         "source_file", utc_day(F.col("event_time")).alias("event_date"))
     bad = classified.filter(F.col("reason").isNotNull()).select(
         "vehicle_id", "event_time", F.col("wire_name").alias("signal"), "value", "source_file", "reason")
-    run_until_caught_up(good.writeStream.format("parquet").partitionBy("signal", "event_date")
+    run_until_caught_up(good.hint("rebalance", "signal", "event_date").writeStream.format("parquet").partitionBy("signal", "event_date")
                         .option("path", f"{out}/samples").option("checkpointLocation", f"{out}/_progress/samples"))
     run_until_caught_up(bad.writeStream.format("parquet").option("path", f"{out}/rejects")
                         .option("checkpointLocation", f"{out}/_progress/rejects"))
