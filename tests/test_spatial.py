@@ -98,3 +98,16 @@ def test_groups_of_busy_places_form_few_links(spark, monkeypatch):
         first.setdefault(found[i], i)
     assert [first[found[i]] for i in range(len(places))] == parent
     assert sum(links) < len(places)
+
+
+def test_nearest_station_works_on_all_cores(spark, monkeypatch):
+    counts, keep = [], spatial.materialize
+    def counted(df):
+        out = keep(df)
+        counts.append(out.rdd.getNumPartitions())
+        return out
+    monkeypatch.setattr(spatial, "materialize", counted)
+    pos = spark.createDataFrame([(40 + i / 1000, -105.0) for i in range(100)], "latitude double, longitude double")
+    st = spark.createDataFrame([(1, 40.0, -105.0, "operational", "L2")], "station_id long, latitude double, longitude double, status string, level string")
+    assert nearest_station(pos, st).count() == 100
+    assert counts[0] == spark.sparkContext.defaultParallelism
