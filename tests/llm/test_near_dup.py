@@ -69,12 +69,43 @@ def test_what_most_texts_share_weighs_less(spark, monkeypatch):
     rng = random.Random(3)
     line = words(rng, 5)
     df = spark.createDataFrame([(i, " ".join(words(rng, 10) + (line if i else []))) for i in range(20)], "doc_id long, text string").repartition(3)
-    common = near_dup.common_shingles(df)
-    shingle = int(near_dup.shingles(" ".join(line))[0])
-    assert list(common) == [shingle] and abs(common[shingle] - np.log2(22 / 19)) < 1e-6
-    sets = near_dup.weighted_sets(df.where("doc_id in (1, 2)"), common).collect()
+    idf = near_dup.inverse_frequencies(df)
+    weight = float(near_dup._idf(near_dup.shingles(" ".join(line)), idf)[0])
+    # Texts with the same smallest shingle, by either order, share one count.
+    least = [[int(near_dup.mix(near_dup.shingles(r["text"]) ^ seed).min()) for seed in near_dup._SEEDS[:2, 0]] for r in df.orderBy("doc_id").collect()]
+    times = Counter(x for both in least for x in both)
+    shares = [1 / max(times[x] for x in both) for both in least]
+    assert (idf[1:] < 1).sum() == 1 and abs(weight - (1 - np.floor(np.log2(sum(shares[1:]))) / np.log2(sum(shares) + 2))) < 1e-4
+    sets = near_dup.weighted_sets(df.where("doc_id in (1, 2)"), idf).collect()
     (a, v), (b, w) = ((r["items"], r["weights"]) for r in sets)
-    assert abs(weighted_jaccard(a, v, b, w) - common[shingle] / (20 + common[shingle])) < 1e-6
+    assert abs(weighted_jaccard(a, v, b, w) - weight / (20 + weight)) < 1e-6
+
+
+def test_every_shingle_weighs_by_its_document_frequency(spark):
+    """Lines that 40 and 8 of 400 texts share weigh less than what one text has, the more frequent one least."""
+    rng = random.Random(3)
+    often, seldom = words(rng, 5), words(rng, 5)
+    texts = [" ".join(words(rng, 60) + often * (i < 40) + seldom * (i % 50 == 0)) for i in range(400)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    idf = near_dup.inverse_frequencies(df)
+    of = lambda line: float(near_dup._idf(near_dup.shingles(" ".join(line)), idf)[0])
+    assert abs(of(often) - (1 - 5 / np.log2(1400))) < 1e-3 and abs(of(seldom) - (1 - 3 / np.log2(1400))) < 1e-3
+    assert of(texts[1].split()[:5]) == 1
+    sets = near_dup.weighted_sets(df.where("doc_id in (1, 2)"), idf).collect()
+    (a, v), (b, w) = ((r["items"], r["weights"]) for r in sets)
+    joint = sum(np.frombuffer(x, np.float32).sum() for x in (v, w)) - of(often)
+    assert abs(weighted_jaccard(a, v, b, w) - of(often) / joint) < 1e-6
+
+
+def test_near_copies_count_as_about_one_text(spark):
+    rng = random.Random(4)
+    base, texts = words(rng, 200), []
+    for _ in range(300):
+        own = list(base)
+        own[rng.randrange(200)] = words(rng, 1)[0]
+        texts.append(" ".join(own))
+    idf = near_dup.inverse_frequencies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert near_dup._idf(near_dup.shingles(" ".join(base)), idf).min() > 0.7
 
 
 def test_large_buckets_lose_no_link(spark, monkeypatch):
