@@ -111,3 +111,11 @@ def test_nearest_station_works_on_all_cores(spark, monkeypatch):
     st = spark.createDataFrame([(1, 40.0, -105.0, "operational", "L2")], "station_id long, latitude double, longitude double, status string, level string")
     assert nearest_station(pos, st).count() == 100
     assert counts[0] == spark.sparkContext.defaultParallelism
+
+
+def test_positions_are_never_sent_whole_to_every_task(spark):
+    points = spark.range(20).selectExpr("id as pid", "40 + id / 1e4 as lat", "-100.0D as lon")
+    stations = spark.range(1).selectExpr("id as station_id", "40.0D as latitude", "-100.0D as longitude", "'operational' as status", "'L2' as level")
+    for found in (link_positions(points, 0.1), nearest_within(points, stations, 0.5, ("lat", "lon"))):
+        assert found.count() > 0
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
