@@ -149,3 +149,39 @@ def test_no_row_gathers_a_large_group(spark, monkeypatch):
         texts[i] = " ".join(own)
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates(df).collect()} == classes(texts)
+
+
+def test_few_pairs_are_formed_of_texts_that_differ(spark, monkeypatch, tmp_path):
+    """Texts with a template in common agree on bands, but each has too much of its own to be close to another."""
+    monkeypatch.setattr(near_dup, "TOGETHER", 4)
+    monkeypatch.setattr(near_dup, "PRIOR", 2)
+    monkeypatch.setattr(near_dup, "storage_dir", lambda spark: str(tmp_path))
+    rng = random.Random(9)
+    template = words(rng, 100)
+    texts = []
+    for _ in range(80):
+        own = list(template)
+        for at in rng.sample(range(0, 100, 10), 4):
+            own[at] = words(rng, 1)[0]
+        texts.append(" ".join(own))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    near_duplicates(df).count()
+    tried = spark.read.parquet(*map(str, tmp_path.glob("near-*/pairs-[1-9l]*"))).count()
+    assert tried < 80
+
+
+def test_parities_give_a_least_weight_of_the_difference(spark):
+    rng = random.Random(10)
+    base = words(rng, 200)
+    df = spark.createDataFrame([(i, " ".join(base[:i * 20] + words(rng, 40))) for i in range(10)], "doc_id long, text string")
+    idf = np.random.default_rng(10).uniform(0.3, 1, near_dup.BUCKETS).astype(np.float32)
+    sets = near_dup.weighted_sets(df, idf)
+    a, b = sets.alias("a"), sets.alias("b")
+    least = near_dup.least_difference(*(near_dup.parity_words(F.col(f"{side}.parity")) for side in "ab"))
+    found = 0
+    for r in a.crossJoin(b).select("a.items", "a.weights", F.col("b.items").alias("other"), F.col("b.weights").alias("other_weights"), least.alias("least")).collect():
+        x, y = (dict(zip(np.frombuffer(i, np.uint32), np.frombuffer(w, np.float32), strict=True)) for i, w in ((r["items"], r["weights"]), (r["other"], r["other_weights"])))
+        apart = sum(w for i, w in (x | y).items() if (i in x) != (i in y))
+        assert r["least"] <= apart + 1e-3
+        found += r["least"] > apart / 2
+    assert found >= 90
