@@ -71,4 +71,14 @@ def test_copies_are_grouped_in_even_parts(spark):
     events = spark.createDataFrame([("A", time, "speed", None, "f")] * 3 + [("A", time, "speed", "1", "f")], EVENTS)
     found = quality._copies(events)
     assert sorted((r["value"] or "", r["n_copies"]) for r in found.collect()) == [("", 3), ("1", 1)]
-    assert "RebalancePartitions" in found._jdf.queryExecution().optimizedPlan().toString()
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2 and "RebalancePartitions" not in plan
+
+
+def test_more_rows_are_grouped_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PART_ROWS", 10, raising=False)
+    time = datetime.datetime(2025, 2, 3)
+    events = spark.createDataFrame([("A", time, "speed", str(i % 50), "f") for i in range(200)], EVENTS)
+    found = quality._copies(events)
+    assert found.rdd.getNumPartitions() == 21
+    assert sorted((int(r["value"]), r["n_copies"]) for r in found.collect()) == [(i, 4) for i in range(50)]

@@ -14,6 +14,8 @@ from wattrail.session import output_dir
 from wattrail.sources.tables import EVENT_COLUMNS, read_events, read_table
 
 PLAUSIBLE_FROM = "2000-01-01T00:00:00+00:00"
+#: Event rows that a task groups, and tasks that first count the copies of one row.
+PART_ROWS, SPREAD = 500_000, 16
 
 
 def wire_name_inventory(spark: SparkSession, root: str, catalog: Catalog = CATALOG) -> DataFrame:
@@ -72,11 +74,15 @@ def daily_signal_counts(spark: SparkSession, root: str) -> DataFrame:
 def _copies(events: DataFrame) -> DataFrame:
     """Distinct rows with their number of copies; NULLs compare equal, as grouping does.
 
-    A file of compressed events holds far more rows than a task can group in memory, so
-    the rows are first dealt out in even parts.
+    The number of parts grows with the rows, so that each task groups about as many in
+    memory whatever the size of the store. Copies of a row are first counted in up to
+    ``SPREAD`` parts, so a large group of them never reaches one task whole.
     """
-    dealt = events.withColumn("__part", F.xxhash64(*EVENT_COLUMNS)).hint("rebalance", "__part")
-    return dealt.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    parts = max(events.sparkSession.sparkContext.defaultParallelism, events.count() // PART_ROWS + 1)
+    spread = events.withColumn("__spread", F.monotonically_increasing_id() % SPREAD)
+    counted = (spread.repartition(parts, *EVENT_COLUMNS, "__spread").groupBy(*EVENT_COLUMNS, "__spread")
+               .agg(F.count(F.lit(1)).alias("n")))
+    return counted.repartition(parts, *EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.sum("n").alias("n_copies"))
 
 
 def duplicate_events(spark: SparkSession, root: str) -> DataFrame:
