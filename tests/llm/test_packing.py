@@ -68,3 +68,13 @@ def test_places_are_a_permutation():
     assert sorted(packing.quantum_places(queue, number, quanta)) == list(range(35))
     large = np.array([2**40, 3 * 2**40])
     assert packing.quantum_places(np.array([0, 1]), np.array([2**39, 0]), large).tolist() == [2**39 + 3 * 2**39 + 1, 0]
+
+
+def test_each_word_and_piece_is_encoded_once_when_first_asked_for():
+    encoder = packing.WordEncoder(PATH)
+    asked, make = [], encoder.words.make
+    encoder.words.make = lambda word: asked.append(word) or make(word)
+    texts = ["one two-one two\none", "two 中文 one", ""]
+    expected = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == expected and encoder.encode(texts) == expected
+    assert sorted(asked) == sorted({"one", "two-one", "two", "中文", ""})
